@@ -58,11 +58,7 @@ def matches_email_shape(c: Column | str) -> Column:
     return col_(c).like("%@%.%")
 
 
-def sorted_distinct_list(name: str, sep: str = ", ") -> Column:
-    """Distinct non-NULL values of column ``name`` in code-point order, joined by ``sep``.
-
-    An all-NULL group gives NULL, unlike ``array_join(collect_set(...))``.
-    """
-    quoted = "`" + name.replace("`", "``") + "`"
-    sep_sql = "'" + sep.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return F.expr(f"listagg(DISTINCT {quoted}, {sep_sql}) WITHIN GROUP (ORDER BY {quoted})")
+def sorted_distinct_list(c: Column | str, sep: str = ", ") -> Column:
+    """Aggregate: distinct non-NULL values in code-point order joined by ``sep``; NULL if none."""
+    values = F.array_sort(F.collect_set(col_(c)))
+    return F.when(F.size(values) > 0, F.array_join(values, sep))

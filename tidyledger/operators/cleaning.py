@@ -33,6 +33,7 @@ from tidyledger.functions.people import (
     yes_no,
 )
 from tidyledger.functions.text import matches_email_shape
+from tidyledger.operators.profiling import metric_rows
 from tidyledger.sources.tables import LINE_KEY, RAW_COLUMNS
 
 # Columns added by :func:`standardize`, in order.
@@ -161,8 +162,12 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.repartition(*LINE_KEY).distinct()
 
 
-def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None) -> DataFrame:
-    """Every distinct raw line with its cleaned values and audit flags, losers included."""
+def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every distinct raw line with its cleaned values and audit flags, losers included.
+
+    ``keep`` names further input columns (such as ``received_at``) to carry along.
+    """
     lines = standardize(distinct_lines(raw), rates, country_aliases, category_aliases)
     kept = choose_survivors(lines).select(*LINE_KEY, F.lit(True).alias("_kept"))
     staged = lines.join(kept, on=LINE_KEY, how="left")
@@ -179,6 +184,7 @@ def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_ali
         "email_was_inferred",
         "quantity_was_adjusted",
         yes_no(F.col("_kept").isNull()).alias("is_duplicate"),
+        *keep,
     )
 
 
@@ -189,16 +195,19 @@ def audit_flags(staging: DataFrame) -> DataFrame:
     )
 
 
-def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None) -> DataFrame:
+def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """One standardized, converted row per raw transaction id, from its survivor.
 
     Identical repeated rows need no separate de-duplication: they carry the
-    same key, so the minimum picks one of them.
+    same key, so the minimum picks one of them.  ``extra`` names further
+    columns of the survivor (raw or standardized) to append.
     """
     std = standardize(raw, rates, country_aliases, category_aliases)
-    payload = F.struct(*[F.col(src).alias(dst) for dst, src in CLEANED_COLUMNS])
+    columns = CLEANED_COLUMNS + [(c, c) for c in extra]
+    payload = F.struct(*[F.col(src).alias(dst) for dst, src in columns])
     best = std.groupBy("transaction_id").agg(F.min(F.struct(survivor_key().alias("k"), payload.alias("v"))).alias("_best"))
-    return best.select(*[F.col(f"_best.v.{dst}").alias(dst) for dst, _ in CLEANED_COLUMNS])
+    return best.select(*[F.col(f"_best.v.{dst}").alias(dst) for dst, _ in columns])
 
 
 def cleaning_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
@@ -211,13 +220,13 @@ def cleaning_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
     )
     both = raw_count.crossJoin(clean_stats)
     return both.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("Raw Records").alias("metric"), F.col("raw").alias("value")),
-                F.struct(F.lit("Cleaned Records"), F.col("clean")),
-                F.struct(F.lit("Duplicates Removed"), F.col("raw") - F.col("clean")),
-                F.struct(F.lit("Emails Inferred"), F.col("inferred")),
-                F.struct(F.lit("Quantities Adjusted"), F.col("adjusted")),
-            )
+        metric_rows(
+            [
+                ("Raw Records", F.col("raw")),
+                ("Cleaned Records", F.col("clean")),
+                ("Duplicates Removed", F.col("raw") - F.col("clean")),
+                ("Emails Inferred", F.col("inferred")),
+                ("Quantities Adjusted", F.col("adjusted")),
+            ]
         )
     )
