@@ -28,9 +28,12 @@ from tidyledger.functions.people import (
     yes_no,
 )
 from tidyledger.operators import cleaning, fx, marts, profiling, reports, validation
-from tidyledger.session import work_path
+from tidyledger.plans import incremental, refresh
+from tidyledger.session import fresh_work_path, work_path
+from tidyledger.sources import feed
 from tidyledger.sources.sinks import replace_table
-from tidyledger.sources.tables import LINE_KEY, read_fx_rates, read_sales_records
+from tidyledger.sources.tables import LINE_KEY, read_feed_lines, read_fx_rates, read_sales_records
+from tidyledger.streaming.validation import run_stream_validation
 
 AS_OF = date(2025, 1, 31)
 PROCESSED_AT = datetime(2025, 1, 31, 0, 0, 0)
@@ -368,3 +371,48 @@ def convert_currency_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     return converted.select(
         *LINE_KEY, "currency_detected", "order_date_clean", "rate_date", "usd_rate", "amount_usd_dated"
     )
+
+
+# ------------------------------------------------------- loading and publishing
+def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse landed feed lines, append accepted rows to a raw table and rejects to a quarantine table.
+
+    The parsed lines are checkpointed once so both writes and the returned
+    rows come from one parse.
+    """
+    parsed = feed.parse_feed_lines(read_feed_lines(spark, base_dir)).checkpoint(eager=True)
+    run_dir = fresh_work_path(spark, "feed_load")
+    feed.ingest_feed(parsed, f"{run_dir}/sales_records", f"{run_dir}/quarantine")
+    return parsed.drop("received_at")
+
+
+def refresh_sales_marts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild all published tables from the raw feed and report their row counts."""
+    tables = refresh.refresh_tables(raw_sales(spark, base_dir), work_path(spark, "published"), AS_OF, PROCESSED_AT)
+    return refresh.row_counts(spark, tables)
+
+
+def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export the cleaned, fact, customer and product tables as checked CSV folders."""
+    cleaned = replace_table(cleaned_sales(spark, base_dir), fresh_work_path(spark, "export_source"))
+    tables = {
+        "cleaned_sales_data": cleaned,
+        "sales_fact": marts.sales_fact(cleaned, PROCESSED_AT),
+        "customer_summary": marts.customer_summary(cleaned, AS_OF),
+        "product_performance": marts.product_performance(cleaned),
+    }
+    return refresh.export_tables(spark, tables, fresh_work_path(spark, "export"))
+
+
+def incremental_merge_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upsert every delivered file in arrival order into a fresh cleaned table and return it."""
+    state = fresh_work_path(spark, "incremental")
+    incremental.apply_files(raw_sales(spark, base_dir), state)
+    return incremental.upserted_table(spark, state)
+
+
+def stream_validation_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the raw table and keep running failure counts per arrival day."""
+    checkpoint = fresh_work_path(spark, "stream_validation")
+    name = "stream_validation_" + checkpoint.rsplit("-", 1)[-1]
+    return run_stream_validation(spark, base_dir, checkpoint, name)
