@@ -67,6 +67,12 @@ CLEANED_COLUMNS: list[tuple[str, str]] = [
     ("quantity_was_adjusted", "quantity_was_adjusted"),
 ]
 
+CLEANED_SCHEMA = (
+    "transaction_id string, customer_id string, customer_email string, product_sku string, quantity int, "
+    "amount_usd decimal(18,2), original_currency string, order_date date, ship_country string, "
+    "payment_method string, category string, email_was_inferred string, quantity_was_adjusted string"
+)
+
 STAGING_COLUMNS: list[str] = [
     *LINE_KEY,
     *RAW_COLUMNS,

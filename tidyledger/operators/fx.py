@@ -81,9 +81,9 @@ def convert_dated(
             F.col("rate_date").alias("_rate_date"), F.col("usd_rate").alias("_usd_rate"),
         )
     )
-    last = F.broadcast(last_day.select(F.col("currency").alias("_lcur"), F.col("_last").alias("_cap")))
+    last = broadcast_if_small(last_day.select(F.col("currency").alias("_lcur"), F.col("_last").alias("_cap")))
     capped = lines.join(last, lines[currency] == F.col("_lcur"), "left").withColumn(
-        "_lookup", F.least(F.col(day), F.col("_cap"))
+        "_lookup", F.when(F.col(day) > F.col("_cap"), F.col("_cap")).otherwise(F.col(day))
     )
     looked = capped.join(
         calendar, (F.col(currency) == F.col("_cur")) & (F.col("_lookup") == F.col("_day")), "left"

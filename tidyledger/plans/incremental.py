@@ -2,25 +2,31 @@
 
 The survivor of a transaction id is the minimum of its rows under
 :func:`tidyledger.operators.cleaning.survivor_key`.  A minimum can be
-maintained batch by batch: a batch changes an id only when one of its rows
-sorts before the id's current survivor.  So each batch writes just its
-changed rows (an upsert log), and the current table is the minimum per id
-over the log.  Because the minimum is idempotent, replaying a batch or a file
-delivered twice changes nothing.
+maintained file by file: a file changes an id only when its best row for
+that id sorts before the id's current survivor.  Each file's change set is
+kept as one batch of an upsert log, and the current table is the minimum per
+id over the log.  Because the minimum is idempotent, replaying a file or a
+file delivered twice changes nothing.
+
+All pending files are applied in one distributed pass: candidates are reduced
+to one row per (id, file) with a map-side combine, and a window per id over
+those rows (bounded by the number of files holding the id, not by rows)
+finds, for every file in arrival order, whether it improves on everything
+before it.  The change sets are exactly those a file-at-a-time loop would
+write.
 
 State layout under ``state_dir``:
 
-* ``changes/seq=<n>/`` - the rows batch ``n`` inserted or replaced;
-* ``applied/seq=<n>/`` - the file name of batch ``n``, written after its
-  changes.  Only sequences with an ``applied`` entry count, so a batch cut
-  short by a failure is redone from its start on restart.
+* ``changes/seq=<n>/`` - the rows file ``n`` inserted or replaced;
+* ``applied/seq=<n>/`` - the name of file ``n``, written after the changes.
+  Only sequences with an ``applied`` entry count: change sets written by a run
+  that stopped before recording them are ignored and rewritten on restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators import cleaning
@@ -28,12 +34,11 @@ from tidyledger.operators import cleaning
 KEY = "transaction_id"
 
 
-def candidates(raw_rows: DataFrame) -> DataFrame:
-    """Per id of ``raw_rows``: its best row as ``(transaction_id, k, v)`` (sort key, cleaned values)."""
+def keyed_rows(raw_rows: DataFrame) -> DataFrame:
+    """Every raw row as ``(transaction_id, source_file, k, v)``: its survivor sort key and cleaned values."""
     std = cleaning.standardize(raw_rows)
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in cleaning.CLEANED_COLUMNS])
-    best = std.groupBy(KEY).agg(F.min(F.struct(cleaning.survivor_key().alias("k"), payload.alias("v"))).alias("_b"))
-    return best.select(KEY, F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
+    return std.select(KEY, "source_file", cleaning.survivor_key().alias("k"), payload.alias("v"))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -43,67 +48,85 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def committed_seq(spark: SparkSession, state_dir: str) -> tuple[int, set[str]]:
-    """The last committed batch number (0 if none) and the files already applied."""
-    applied = _read_or_none(spark, f"{state_dir}/applied")
-    if applied is None:
-        return 0, set()
-    rows = applied.select("seq", "source_file").collect()
-    return max((r.seq for r in rows), default=0), {r.source_file for r in rows}
+def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The applied log: one row per applied file with its sequence number."""
+    return _read_or_none(spark, f"{state_dir}/applied")
 
 
-def current_target(spark: SparkSession, state_dir: str, upto: int) -> DataFrame | None:
-    """The upserted table after batch ``upto``, as ``(transaction_id, k, v)``."""
+def current_target(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The upserted table after the last committed file, as ``(transaction_id, k, v)``."""
+    applied = committed(spark, state_dir)
     changes = _read_or_none(spark, f"{state_dir}/changes")
-    if changes is None or upto == 0:
+    if applied is None or changes is None:
         return None
-    live = changes.where(F.col("seq") <= upto)
+    last = applied.agg(F.max("seq").alias("_last"))
+    live = changes.join(F.broadcast(last), F.col("seq") <= F.col("_last")).drop("_last")
     best = live.groupBy(KEY).agg(F.min(F.struct("k", "v")).alias("_b"))
     return best.select(KEY, F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
 
 
-def merge_batch(target: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Rows of ``batch`` candidates that are new ids or sort before the current survivor."""
-    if target is None:
-        return batch
-    current = target.select(F.col(KEY).alias("_id"), F.col("k").alias("_k"))
-    joined = batch.join(current, batch[KEY].eqNullSafe(current["_id"]), "left")
-    return joined.where(F.col("_id").isNull() & F.col("_k").isNull() | (F.col("k") < F.col("_k"))).select(KEY, "k", "v")
-
-
-def apply_files(raw: DataFrame, state_dir: str, max_batches: int | None = None) -> int:
-    """Apply the not-yet-applied files of ``raw`` in (received_at, source_file) order.
+def pending_files(raw: DataFrame, applied: DataFrame | None, max_files: int | None = None) -> DataFrame:
+    """Files not yet applied, numbered after the last committed sequence in (received_at, source_file) order.
 
-    Returns the number of batches applied in this call.  The file list is
-    metadata (one row per delivered file), not data rows.
+    One row per delivered file; the numbering window runs over file names only.
     """
-    spark = raw.sparkSession
-    seq, done = committed_seq(spark, state_dir)
     files = raw.groupBy("source_file").agg(F.min("received_at").alias("received_at"))
-    order = [(r.received_at, r.source_file) for r in files.collect()]
-    order.sort(key=lambda x: (x[0] is None, x[0], x[1]))
-    applied = 0
-    for _, name in order:
-        if name in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        target = current_target(spark, state_dir, seq)
-        changed = merge_batch(target, candidates(raw.where(F.col("source_file") == name)))
-        seq += 1
-        changed.withColumn("seq", F.lit(seq)).write.mode("overwrite").parquet(f"{state_dir}/changes/seq={seq}")
-        marker = spark.createDataFrame([(name,)], T.StructType([T.StructField("source_file", T.StringType())]))
-        marker.write.mode("overwrite").parquet(f"{state_dir}/applied/seq={seq}")
-        done.add(name)
-        applied += 1
-    return applied
+    start = F.lit(0)
+    if applied is not None:
+        files = files.join(applied.select("source_file"), "source_file", "left_anti")
+        last = applied.agg(F.max("seq").alias("_start"))
+        files = files.crossJoin(F.broadcast(last))
+        start = F.coalesce(F.col("_start"), F.lit(0))
+    order = Window.orderBy(F.col("received_at").asc_nulls_last(), F.col("source_file"))
+    numbered = files.withColumn("_n", F.row_number().over(order))
+    if max_files is not None:
+        numbered = numbered.where(F.col("_n") <= max_files)
+    return numbered.select("source_file", (start + F.col("_n")).cast("long").alias("seq"))
+
+
+def change_sets(raw: DataFrame, files: DataFrame, target: DataFrame | None) -> DataFrame:
+    """Rows each pending file inserts or replaces, as ``(transaction_id, k, v, seq)``."""
+    rows = keyed_rows(raw).join(files, "source_file")
+    per_file = rows.groupBy(KEY, "seq").agg(F.min(F.struct("k", "v")).alias("_b"))
+    per_file = per_file.select(KEY, "seq", F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
+    earlier = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_file.withColumn("_before", F.min("k").over(earlier))
+    improves = F.col("_before").isNull() | (F.col("k") < F.col("_before"))
+    if target is not None:
+        current = target.select(F.col(KEY).alias("_id"), F.col("k").alias("_current"))
+        ranked = ranked.join(current, ranked[KEY].eqNullSafe(current["_id"]), "left").drop("_id")
+        improves = improves & (F.col("_current").isNull() | (F.col("k") < F.col("_current")))
+    return ranked.where(improves).select(KEY, "k", "v", "seq")
+
+
+def apply_files(raw: DataFrame, state_dir: str, max_files: int | None = None) -> int:
+    """Apply the not-yet-applied files of ``raw`` in arrival order; returns how many were applied.
+
+    The change sets are written first (replacing any left by an interrupted
+    run for the same sequence numbers), then the files are recorded as applied.
+    """
+    spark = raw.sparkSession
+    applied = committed(spark, state_dir)
+    files = pending_files(raw, applied, max_files).checkpoint(eager=True)
+    count = files.count()
+    if count == 0:
+        return 0
+    changes = change_sets(raw, files, current_target(spark, state_dir))
+    (
+        changes.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("seq")
+        .parquet(f"{state_dir}/changes")
+    )
+    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("seq").parquet(
+        f"{state_dir}/applied"
+    )
+    return count
 
 
 def upserted_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The cleaned table as maintained by :func:`apply_files` (empty before any batch)."""
-    seq, _ = committed_seq(spark, state_dir)
-    target = current_target(spark, state_dir, seq)
+    """The cleaned table as maintained by :func:`apply_files` (empty before any file)."""
+    target = current_target(spark, state_dir)
     if target is None:
-        columns = [f"CAST(NULL AS STRING) AS {dst}" for dst, _ in cleaning.CLEANED_COLUMNS]
-        return spark.range(0).selectExpr(*columns)
+        return spark.createDataFrame([], cleaning.CLEANED_SCHEMA)
     return target.select("v.*")

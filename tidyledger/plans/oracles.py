@@ -1,15 +1,9 @@
-"""DuckDB statements of what some queries return, read from the ``sql`` folder beside this module.
-
-Each ``sql/<query>.sql`` file is plain SQL over the raw tables registered as
-views under their own names (``sales_records``, ``fx_rates``, ``feed_lines``).
-"""
+"""Reference SQL per query name, for comparing the jobs with an independent statement."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from tidyledger.plans.reference_sql import REFERENCE_SQL
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(REFERENCE_SQL)
