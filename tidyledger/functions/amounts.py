@@ -6,22 +6,55 @@ from collections.abc import Mapping
 from decimal import Decimal
 from itertools import chain
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger import rules
 from tidyledger.functions.numbers import to_money
-from tidyledger.functions.text import col_, trim_space
+from tidyledger.functions.text import col_
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(18,8)"
 
-_SYMBOL_CLASS = "[$€£¥]"
+_OUTER_SPACE_OR_SYMBOL = r"^\s+|\s+$|[$€£¥]"
 _WRAPPED = r"^\((.*)\)\z"
-_DECIMAL_COMMA = r"^(.*),([0-9]{1,2})\z"
+_DECIMAL_COMMA_TAIL = r",([0-9]{1,2})\z"
 _PLAIN_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
+def amount_body(amount: Column | str) -> Column:
+    """The raw amount without outer white space and without any currency symbol."""
+    return F.regexp_replace(col_(amount), _OUTER_SPACE_OR_SYMBOL, "")
+
+
+def is_wrapped(body: Column | str) -> Column:
+    """True when the value is wrapped in parentheses (a negative amount)."""
+    return col_(body).rlike(_WRAPPED)
+
+
+def unwrap(body: Column | str) -> Column:
+    """The value inside wrapping parentheses, or the value itself."""
+    return F.regexp_replace(col_(body), _WRAPPED, "$1")
+
+
+def plain_number_text(inner: Column | str) -> Column:
+    """Drop grouping marks and turn a decimal comma into a dot.
+
+    A last comma followed by one or two digits is the decimal mark and dots
+    are then grouping; otherwise every comma is grouping.
+    """
+    inner = col_(inner)
+    decimal_comma = F.regexp_replace(F.regexp_replace(inner, r"\.", ""), _DECIMAL_COMMA_TAIL, ".$1")
+    return F.when(inner.rlike(_DECIMAL_COMMA_TAIL), decimal_comma).otherwise(F.regexp_replace(inner, ",", ""))
+
+
+def number_value(text: Column | str, negative: Column) -> Column:
+    """An optionally signed plain number as ``decimal(18,2)`` (half away from zero), negated if asked."""
+    text = col_(text)
+    value = F.when(text.rlike(_PLAIN_NUMBER), text.try_cast(MONEY))
+    return F.when(negative, -value).otherwise(value)
+
+
 def parse_amount(amount: Column | str) -> Column:
     """Parse raw amount text into an exact ``decimal(18,2)``.
 
@@ -30,21 +63,23 @@ def parse_amount(amount: Column | str) -> Column:
     digits is the decimal mark (dots are then grouping); otherwise commas are
     grouping.  What remains must be a plain signed number, else NULL.  The value
     is rounded half away from zero to cents and is NULL if it does not fit.
+    Table-wide jobs use :func:`with_amount_numeric`, which evaluates each step once.
+    """
+    body = amount_body(amount)
+    return number_value(plain_number_text(unwrap(body)), is_wrapped(body))
+
+
+def with_amount_numeric(df: DataFrame, amount: str = "amount", out: str = "amount_numeric") -> DataFrame:
+    """Add ``out`` = :func:`parse_amount` of ``amount``, one projection per step.
+
+    Each intermediate is referenced more than once, so the optimizer keeps the
+    projections apart and every regular expression runs once per row.
     """
-    s = F.regexp_replace(trim_space(amount), _SYMBOL_CLASS, "")
-    wrapped = s.rlike(_WRAPPED)
-    inner = F.when(wrapped, F.regexp_extract(s, _WRAPPED, 1)).otherwise(s)
-    decimal_comma = inner.rlike(_DECIMAL_COMMA)
-    normalized = F.when(
-        decimal_comma,
-        F.concat(
-            F.regexp_replace(F.regexp_extract(inner, _DECIMAL_COMMA, 1), r"\.", ""),
-            F.lit("."),
-            F.regexp_extract(inner, _DECIMAL_COMMA, 2),
-        ),
-    ).otherwise(F.regexp_replace(inner, ",", ""))
-    value = F.when(normalized.rlike(_PLAIN_NUMBER), normalized.try_cast(MONEY))
-    return F.when(wrapped, -value).otherwise(value)
+    staged = df.withColumn("_amt_body", amount_body(amount))
+    staged = staged.withColumns({"_amt_neg": is_wrapped("_amt_body"), "_amt_inner": unwrap("_amt_body")})
+    staged = staged.withColumn("_amt_text", plain_number_text("_amt_inner"))
+    staged = staged.withColumn(out, number_value("_amt_text", F.col("_amt_neg")))
+    return staged.drop("_amt_body", "_amt_neg", "_amt_inner", "_amt_text")
 
 
 def detect_currency(

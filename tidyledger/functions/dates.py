@@ -22,6 +22,11 @@ def parse_order_date(raw: Column | str) -> Column:
     The whole untrimmed text must match, with two-digit day and month, and the
     date must exist.  Anything else is NULL.
     """
+    return date_from_iso(iso_date_text(raw))
+
+
+def iso_date_text(raw: Column | str) -> Column:
+    """The raw date rearranged as ``yyyy-MM-dd`` text when it has a known layout, else NULL."""
     s = col_(raw)
     first, second, year = F.substring(s, 1, 2), F.substring(s, 4, 2), F.substring(s, 7, 4)
     iso = (
@@ -33,6 +38,12 @@ def parse_order_date(raw: Column | str) -> Column:
             F.concat_ws("-", F.substring(s, 1, 4), F.substring(s, 6, 2), F.substring(s, 9, 2)),
         )
     )
+    return iso
+
+
+def date_from_iso(iso: Column | str) -> Column:
+    """``yyyy-MM-dd`` text as a date when that date exists, else NULL."""
+    iso = col_(iso)
     # Year 0000 is not a calendar year, although ISO parsing would accept it.
     return F.when(~iso.startswith("0000"), F.try_to_date(iso, "yyyy-MM-dd"))
 

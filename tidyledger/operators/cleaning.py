@@ -21,13 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidyledger import rules
-from tidyledger.functions.amounts import convert_fixed, detect_currency, parse_amount
-from tidyledger.functions.dates import parse_order_date
+from tidyledger.functions.amounts import convert_fixed, detect_currency, with_amount_numeric
+from tidyledger.functions.dates import date_from_iso, iso_date_text
 from tidyledger.functions.people import (
     clean_email,
-    clean_quantity,
     email_is_missing,
-    quantity_in_range,
+    parse_whole_number,
     standardize_category,
     standardize_country,
     yes_no,
@@ -95,25 +94,32 @@ def standardize(
     country_aliases: Mapping[str, str] | None = None,
     category_aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add the cleaned value of every raw field, keeping the raw columns unchanged."""
-    parsed = raw.withColumns(
+    """Add the cleaned value of every raw field, keeping the raw columns unchanged.
+
+    Intermediate values used by several outputs are computed in their own
+    projection first, so each regular expression runs once per row.
+    """
+    staged = with_amount_numeric(raw).withColumns(
         {
-            "amount_numeric": parse_amount("amount"),
             "currency_detected": detect_currency("amount", "currency"),
+            "_date_iso": iso_date_text("order_date"),
+            "_qty": parse_whole_number("quantity"),
         }
     )
-    return parsed.withColumns(
+    in_range = F.coalesce(F.col("_qty").between(rules.QUANTITY_MIN, rules.QUANTITY_MAX), F.lit(False))
+    out = staged.withColumns(
         {
             "amount_usd": convert_fixed("amount_numeric", "currency_detected", rates),
-            "order_date_clean": parse_order_date("order_date"),
+            "order_date_clean": date_from_iso("_date_iso"),
             "email_clean": clean_email("customer_email", "customer_id"),
             "email_was_inferred": yes_no(email_is_missing("customer_email")),
             "country_clean": standardize_country("ship_country", country_aliases),
-            "quantity_clean": clean_quantity("quantity"),
-            "quantity_was_adjusted": yes_no(~quantity_in_range("quantity")),
+            "quantity_clean": F.when(in_range, F.col("_qty")).otherwise(F.lit(rules.QUANTITY_DEFAULT)),
+            "quantity_was_adjusted": yes_no(~in_range),
             "category_clean": standardize_category("category", category_aliases),
         }
     )
+    return out.drop("_date_iso", "_qty")
 
 
 def _asc_nulls_last(c: Column, name: str) -> list[Column]:

@@ -15,12 +15,14 @@ finds, for every file in arrival order, whether it improves on everything
 before it.  The change sets are exactly those a file-at-a-time loop would
 write.
 
-State layout under ``state_dir``:
-
-* ``changes/seq=<n>/`` - the rows file ``n`` inserted or replaced;
-* ``applied/seq=<n>/`` - the name of file ``n``, written after the changes.
-  Only sequences with an ``applied`` entry count: change sets written by a run
-  that stopped before recording them are ignored and rewritten on restart.
+State layout under ``state_dir`` (``<s>`` is the first sequence number of a run):
+
+* ``changes/from=<s>/`` - the rows each file of the run inserted or replaced,
+  tagged with the file's sequence number ``seq``;
+* ``applied/from=<s>/`` - the run's files with their ``seq``, written after
+  the changes.  Only sequences listed in ``applied`` count: change sets of a
+  run that stopped before recording its files are ignored, and the restarted
+  run, which starts at the same ``<s>``, replaces them.
 """
 
 from __future__ import annotations
@@ -108,20 +110,13 @@ def apply_files(raw: DataFrame, state_dir: str, max_files: int | None = None) ->
     spark = raw.sparkSession
     applied = committed(spark, state_dir)
     files = pending_files(raw, applied, max_files).checkpoint(eager=True)
-    count = files.count()
-    if count == 0:
+    span = files.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first")).first()
+    if span.n == 0:
         return 0
     changes = change_sets(raw, files, current_target(spark, state_dir))
-    (
-        changes.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("seq")
-        .parquet(f"{state_dir}/changes")
-    )
-    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("seq").parquet(
-        f"{state_dir}/applied"
-    )
-    return count
+    changes.write.mode("overwrite").parquet(f"{state_dir}/changes/from={span.first}")
+    files.write.mode("overwrite").parquet(f"{state_dir}/applied/from={span.first}")
+    return span.n
 
 
 def upserted_table(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -63,12 +63,25 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than the cluster has.
+
+    A table stored as one unsplittable file (a single row group) is read by a
+    single task, and everything narrow after it would run on one core.  A
+    large table already has many splits, and is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its declared schema, if any."""
+    """Read ``<base_dir>/<name>.parquet`` with its declared schema, if any, spread over all slots."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    return spread_narrow_scan(reader.parquet(table_path(base_dir, name)))
 
 
 def read_sales_records(spark: SparkSession, base_dir: str) -> DataFrame:
