@@ -53,6 +53,15 @@ def cleaned_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.build_cleaned(raw_sales(spark, base_dir))
 
 
+def cleaned_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned table checkpointed, for jobs that read it more than once.
+
+    Branches of one plan prune different columns, so Spark cannot reuse the
+    survivor aggregation between them; the checkpoint computes it once.
+    """
+    return cleaned_sales(spark, base_dir).checkpoint(eager=True)
+
+
 def staging_sales(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return cleaning.build_staging(raw_sales(spark, base_dir), keep=keep)
 
@@ -228,20 +237,20 @@ def completeness_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.check_outliers(cleaned_sales(spark, base_dir))
+    return validation.check_outliers(cleaned_once(spark, base_dir))
 
 
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = validation.validation_suite(cleaned_sales(spark, base_dir))
+    results = validation.validation_suite(cleaned_once(spark, base_dir))
     return replace_table(results, table_dir(spark, "validation_results"))
 
 
 def validation_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_details(validation.validation_suite(cleaned_sales(spark, base_dir)))
+    return validation.validation_details(validation.validation_suite(cleaned_once(spark, base_dir)))
 
 
 def validation_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_score(validation.validation_suite(cleaned_sales(spark, base_dir)))
+    return validation.validation_score(validation.validation_suite(cleaned_once(spark, base_dir)))
 
 
 # ------------------------------------------------------------------- marts
@@ -289,15 +298,15 @@ def quality_improvements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- reports
 def impute_median_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.impute_median(cleaned_sales(spark, base_dir))
+    return reports.impute_median(cleaned_once(spark, base_dir))
 
 
 def flag_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.flag_outliers(cleaned_sales(spark, base_dir))
+    return reports.flag_outliers(cleaned_once(spark, base_dir))
 
 
 def transaction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.transaction_distribution(cleaned_sales(spark, base_dir))
+    return reports.transaction_distribution(cleaned_once(spark, base_dir))
 
 
 def repeat_customer_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -321,7 +330,7 @@ def field_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    cleaned = cleaned_sales(spark, base_dir)
+    cleaned = cleaned_once(spark, base_dir)
     return reports.revenue_reconciliation(
         cleaned,
         marts.sales_fact(cleaned, PROCESSED_AT),
@@ -336,7 +345,7 @@ def revenue_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    cleaned = cleaned_sales(spark, base_dir)
+    cleaned = cleaned_once(spark, base_dir)
     return reports.segment_category_mix(marts.sales_fact(cleaned, PROCESSED_AT), marts.customer_summary(cleaned, AS_OF))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators.cleaning import standardize
 from tidyledger.operators.reports import line_failures
@@ -41,10 +42,12 @@ def run_stream_validation(
     file_glob: str = "sales_records*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Process every available raw file as a stream and return the per-day counts.
+    """Process every newly available raw file as a stream and return the per-day counts.
 
-    The result table is kept in complete mode (one row per arrival date), so
-    it is rebuilt from the checkpointed state after a restart.
+    The counts are kept in complete mode (one row per arrival date, rebuilt
+    from the checkpointed state after a restart).  After a run that processed
+    data they are saved as a snapshot beside the checkpoint; a run that finds
+    nothing new returns that snapshot.
     """
     stream = (
         spark.readStream.schema(SALES_RECORDS_SCHEMA)
@@ -62,4 +65,11 @@ def run_stream_validation(
         .start()
     )
     query.awaitTermination()
-    return spark.table(query_name).orderBy("arrival_date")
+    snapshot = checkpoint_dir.rstrip("/") + "_counts"
+    latest = spark.table(query_name)
+    if latest.limit(1).count() > 0:
+        latest.write.mode("overwrite").parquet(snapshot)
+    try:
+        return spark.read.parquet(snapshot).orderBy("arrival_date")
+    except AnalysisException:
+        return latest
