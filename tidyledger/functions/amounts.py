@@ -11,30 +11,31 @@ from pyspark.sql import functions as F
 
 from tidyledger import rules
 from tidyledger.functions.numbers import to_money
-from tidyledger.functions.text import col_
+from tidyledger.functions.text import col_, trim_space
 
 MONEY = "decimal(18,2)"
 RATE = "decimal(18,8)"
 
-_OUTER_SPACE_OR_SYMBOL = r"^\s+|\s+$|[$€£¥]"
-_WRAPPED = r"^\((.*)\)\z"
+_SYMBOLS = "$€£¥"
 _DECIMAL_COMMA_TAIL = r",([0-9]{1,2})\z"
 _PLAIN_NUMBER = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def amount_body(amount: Column | str) -> Column:
     """The raw amount without outer white space and without any currency symbol."""
-    return F.regexp_replace(col_(amount), _OUTER_SPACE_OR_SYMBOL, "")
+    return F.translate(trim_space(amount), _SYMBOLS, "")
 
 
 def is_wrapped(body: Column | str) -> Column:
     """True when the value is wrapped in parentheses (a negative amount)."""
-    return col_(body).rlike(_WRAPPED)
+    body = col_(body)
+    return (F.length(body) >= 2) & body.startswith("(") & body.endswith(")")
 
 
 def unwrap(body: Column | str) -> Column:
     """The value inside wrapping parentheses, or the value itself."""
-    return F.regexp_replace(col_(body), _WRAPPED, "$1")
+    body = col_(body)
+    return F.when(is_wrapped(body), F.substr(body, F.lit(2), F.length(body) - 2)).otherwise(body)
 
 
 def plain_number_text(inner: Column | str) -> Column:

@@ -33,13 +33,17 @@ def clean_email(
     """
     email, customer_id = col_(email), col_(customer_id)
     domains = list(rules.BARE_MAIL_DOMAINS if bare_domains is None else bare_domains)
-    bare = "@(" + "|".join(d.replace(".", r"\.") for d in domains) + r")\z"
+    bare = F.lit(False)
+    for d in domains:
+        bare = bare | email.endswith("@" + d)
     imputed = F.concat(F.lit("customer_"), F.coalesce(customer_id, F.lit("")), F.lit("@inferred.com"))
+    at = F.instr(email, "@")
+    no_dot_after_at = (at > 0) & ~F.substr(email, at + 1).contains(".")
     return (
         F.when(email_is_missing(email, tokens), imputed)
-        .when(email.rlike(bare), F.concat(email, F.lit(".com")))
+        .when(bare, F.concat(email, F.lit(".com")))
         .when(email.endswith("@"), F.concat(email, F.lit("domain.com")))
-        .when(email.rlike(r"^[^@]*@[^.]*\z"), F.concat(email, F.lit(".com")))
+        .when(no_dot_after_at, F.concat(email, F.lit(".com")))
         .otherwise(F.lower(email))
     )
 
@@ -55,8 +59,8 @@ def parse_whole_number(raw: Column | str) -> Column:
 
     Decimals, words, empty text and values beyond the 32-bit range are NULL.
     """
-    raw = col_(raw)
-    return F.when(raw.rlike(r"^\s*[+-]?[0-9]+\s*\z"), trim_space(raw).try_cast("int"))
+    text = trim_space(raw)
+    return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
 def quantity_in_range(raw: Column | str, lo: int = rules.QUANTITY_MIN, hi: int = rules.QUANTITY_MAX) -> Column:

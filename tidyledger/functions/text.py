@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing ASCII white space (space, tab, line breaks, form feeds).
-_OUTER_SPACE = r"^\s+|\s+$"
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 # A zero-width split point after every character that is not a letter or digit.
 _AFTER_NON_ALNUM = r"(?<=[^\p{L}\p{N}])"
 
@@ -18,8 +18,8 @@ def col_(c: Column | str) -> Column:
 
 
 def trim_space(c: Column | str) -> Column:
-    """Remove outer white space, not only the blanks that ``trim`` removes."""
-    return F.regexp_replace(col_(c), _OUTER_SPACE, "")
+    """Remove outer white space, not only the blanks that a plain ``trim`` removes."""
+    return F.trim(col_(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column | str, tokens: Iterable[str] = ("",)) -> Column:
@@ -54,8 +54,14 @@ def title_case(c: Column | str) -> Column:
 
 
 def matches_email_shape(c: Column | str) -> Column:
-    """SQL ``LIKE '%@%.%'``: an '@' with a '.' somewhere after it; NULL stays NULL."""
-    return col_(c).like("%@%.%")
+    """SQL ``LIKE '%@%.%'``: an '@' with a '.' somewhere after it; NULL stays NULL.
+
+    A dot after any '@' is also after the first one, so two string searches
+    decide it without a regular expression.
+    """
+    c = col_(c)
+    at = F.instr(c, "@")
+    return (at > 0) & (F.locate(".", F.substr(c, at + 1)) > 0)
 
 
 def sorted_distinct_list(c: Column | str, sep: str = ", ") -> Column:
