@@ -96,3 +96,23 @@ def test_failure_flags_never_null(spark):
     std = cleaning.standardize(raw)
     row = std.select(*line_failures(std)).first()
     assert all(v is not None for v in row)
+
+
+def test_read_raw_csv_files(spark):
+    # Made-up delivery files: a quoted comma, a shifted row and a trailing empty line.
+    folder = tempfile.mkdtemp(prefix="landing-")
+    header = ",".join(RAW_COLUMNS)
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write("﻿" + header + "\r\n")
+        f.write('T1,C1,x@y.com,P,1,"1,234.50",USD,2024-01-01,US,PayPal,Home\r\n')
+        f.write("T2,C1,x@y.com,P,1,1,234.50,USD,2024-01-01,US,PayPal,Home\r\n")
+        f.write("\r\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write(header + "\nT3,C2,,P,2,5,EUR,01/02/2024,DE,Debit Card,\n")
+    from tidyledger.sources.feed import read_raw_csv
+
+    rows = {(os.path.basename(r.source_file), r.line_no): r for r in read_raw_csv(spark, folder).collect()}
+    assert sorted(rows) == [("a.csv", 2), ("a.csv", 3), ("b.csv", 2)]
+    assert rows[("a.csv", 2)].status == "ok" and rows[("a.csv", 2)].amount == "1,234.50"
+    assert rows[("a.csv", 3)].status == "rejected"
+    assert rows[("b.csv", 2)].customer_email is None and rows[("b.csv", 2)].category is None

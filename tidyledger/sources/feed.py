@@ -9,7 +9,7 @@ shifted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.sources.tables import RAW_COLUMNS
@@ -85,3 +85,35 @@ def ingest_feed(parsed: DataFrame, raw_table: str, quarantine_table: str) -> Non
     """Append accepted rows to the raw table and rejected lines to the quarantine table."""
     accepted_rows(parsed).write.mode("append").parquet(raw_table)
     rejected_rows(parsed).write.mode("append").parquet(quarantine_table)
+
+
+def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Landed CSV files as one row per text line: source_file, line_no (from 1), line, received_at.
+
+    Each file is read whole and split into numbered lines inside its task,
+    so line numbers are exact; a delivered file must fit in one task's
+    memory.  ``received_at`` is the file's modification time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .load(paths)
+        .select(
+            F.col("path").alias("source_file"),
+            F.col("modificationTime").alias("received_at"),
+            F.decode(F.col("content"), "UTF-8").alias("_text"),
+        )
+    )
+    split = files.select("source_file", "received_at", F.split(F.col("_text"), "\n", -1).alias("_lines"))
+    lines = split.select(
+        "source_file", "received_at", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "line")
+    )
+    # A final line break ends the last line; it does not start an empty one.
+    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
+    return lines.where(~trailing).select(
+        "source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "received_at"
+    )
+
+
+def read_raw_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Read headed CSV files of the raw feed: accepted rows and quarantined lines with a status."""
+    return parse_feed_lines(read_csv_lines(spark, paths))
