@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -68,3 +69,19 @@ def sorted_distinct_list(c: Column | str, sep: str = ", ") -> Column:
     """Aggregate: distinct non-NULL values in code-point order joined by ``sep``; NULL if none."""
     values = F.array_sort(F.collect_set(col_(c)))
     return F.when(F.size(values) > 0, F.array_join(values, sep))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col_(ts)) / 86400).cast("int"))
+
+
+def utc_hour(ts: Column | str) -> Column:
+    """The UTC hour (0-23) of a timestamp, whatever the session time zone."""
+    return F.floor(F.pmod(F.unix_seconds(col_(ts)), F.lit(86400)) / 3600).cast("int")
+
+
+def utc_timestamp_literal(moment) -> Column:
+    """A timestamp literal for a ``datetime`` taken as UTC, independent of the session time zone."""
+    aware = moment if moment.tzinfo else moment.replace(tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(int(aware.timestamp()) * 1_000_000 + aware.microsecond))

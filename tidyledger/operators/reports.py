@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidyledger import rules
 from tidyledger.functions.numbers import div_half_up, pct
 from tidyledger.functions.people import email_is_missing, yes_no
-from tidyledger.functions.text import is_blank
+from tidyledger.functions.text import is_blank, utc_hour
 from tidyledger.operators.ranking import exact_median
 from tidyledger.operators.validation import bad_amount_predicate, outlier_predicate, with_outlier_stats
 from tidyledger.sources.tables import RAW_COLUMNS
@@ -264,10 +264,10 @@ def duplicate_timing(raw: DataFrame, staging: DataFrame) -> DataFrame:
 
     ``staging`` must carry ``received_at``.
     """
-    lines = staging.groupBy(F.hour("received_at").alias("arrival_hour")).agg(
+    lines = staging.groupBy(utc_hour("received_at").alias("arrival_hour")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("is_duplicate") == "Y").alias("duplicates")
     )
-    rows = raw.groupBy(F.hour("received_at").alias("arrival_hour")).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = raw.groupBy(utc_hour("received_at").alias("arrival_hour")).agg(F.count(F.lit(1)).alias("_rows"))
     joined = lines.join(rows, "arrival_hour", "left")
     return joined.select(
         F.col("arrival_hour").cast("int"),

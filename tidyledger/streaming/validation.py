@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from tidyledger.functions.text import utc_date
 from tidyledger.operators.cleaning import standardize
 from tidyledger.operators.reports import line_failures
 from tidyledger.sources.tables import SALES_RECORDS_SCHEMA
@@ -25,7 +26,7 @@ def daily_failure_counts(rows: DataFrame) -> DataFrame:
     std = standardize(rows)
     tid = F.col("transaction_id")
     flags = std.select(
-        F.to_date("received_at").alias("arrival_date"),
+        utc_date("received_at").alias("arrival_date"),
         *line_failures(std),
         (tid.isNull() | (tid == "")).alias("missing_id"),
     )
