@@ -169,9 +169,11 @@ def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); rows sharing it are identical copies.
 
-    The shuffle is on the line key only, so a later join on that key reuses it.
+    Copies are dropped map-side before the shuffle (so a line loaded many
+    times never lands whole on one reducer), and the result is partitioned by
+    the line key, which the staging join then reuses.
     """
-    return raw.repartition(*LINE_KEY).distinct()
+    return raw.dropDuplicates(LINE_KEY)
 
 
 def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None,
