@@ -183,7 +183,10 @@ def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_ali
     ``keep`` names further input columns (such as ``received_at``) to carry along.
     """
     lines = standardize(distinct_lines(raw), rates, country_aliases, category_aliases)
-    kept = choose_survivors(lines).select(*LINE_KEY, F.lit(True).alias("_kept"))
+    # Survivors come straight from the raw rows: identical copies cannot change a
+    # minimum, so they need no de-duplication, and the two branches share only the scan.
+    survivors = choose_survivors(standardize(raw, rates, country_aliases, category_aliases))
+    kept = survivors.select(*LINE_KEY, F.lit(True).alias("_kept"))
     staged = lines.join(kept, on=LINE_KEY, how="left")
     return staged.select(
         *LINE_KEY,
