@@ -20,7 +20,12 @@ def test_cleaning_is_native_and_shuffles_once_on_the_id(spark, small_dir):
 
 def test_marts_rank_without_single_partition_windows_over_rows(spark, small_dir):
     cleaned = cleaning.build_cleaned(read_sales_records(spark, small_dir))
-    for df in (marts.customer_summary(cleaned, __import__("datetime").date(2025, 1, 31)), marts.product_performance(cleaned)):
+    as_of = __import__("datetime").date(2025, 1, 31)
+    distributed = (
+        marts.customer_summary(cleaned, as_of, single_task_rows=0),
+        marts.product_performance(cleaned, single_task_rows=0),
+    )
+    for df in distributed:
         plan = plan_text(df)
         assert "EvalPython" not in plan
         windows = re.findall(r"Window \[[^\n]*", plan)
