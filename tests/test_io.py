@@ -116,3 +116,13 @@ def test_read_raw_csv_files(spark):
     assert rows[("a.csv", 2)].status == "ok" and rows[("a.csv", 2)].amount == "1,234.50"
     assert rows[("a.csv", 3)].status == "rejected"
     assert rows[("b.csv", 2)].customer_email is None and rows[("b.csv", 2)].category is None
+
+
+def test_reject_reasons_cover_exactly_the_quarantined_lines(spark, medium_dir):
+    from tidyledger.sources.feed import rejects_by_reason
+
+    lines = read_feed_lines(spark, medium_dir)
+    rejected = parse_feed_lines(lines).where(F.col("status") == "rejected").count()
+    by_reason = rejects_by_reason(lines)
+    assert by_reason.agg(F.sum("rejected_lines")).first()[0] == rejected
+    assert {r.reason for r in by_reason.collect()} <= {"unclosed quote", "too many fields", "too few fields"}

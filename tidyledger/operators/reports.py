@@ -238,6 +238,19 @@ def segment_category_mix(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def revenue_by_payment_method(fact: DataFrame) -> DataFrame:
+    """Monthly transactions, USD revenue and mean transaction value per payment method as received."""
+    grouped = fact.groupBy("order_year", "order_month", "payment_method").agg(
+        F.count("transaction_id").alias("transactions"),
+        F.sum("amount_usd").cast(TOTAL).alias("revenue_usd"),
+        F.count("amount_usd").alias("_amounts"),
+    )
+    return grouped.select(
+        "order_year", "order_month", "payment_method", "transactions", "revenue_usd",
+        div_half_up("revenue_usd", "_amounts").cast(MONEY).alias("avg_transaction_value"),
+    )
+
+
 def revenue_by_currency(survivors: DataFrame) -> DataFrame:
     """Per original currency of the kept rows: count, local amount, USD revenue, unparsed, USD share.
 

@@ -349,6 +349,15 @@ def segment_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.segment_category_mix(marts.sales_fact(cleaned, PROCESSED_AT), marts.customer_summary(cleaned, AS_OF))
 
 
+def revenue_by_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.revenue_by_payment_method(fact_table(spark, base_dir))
+
+
+def feed_rejects_by_reason(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined landed-feed lines per file and cause."""
+    return feed.rejects_by_reason(read_feed_lines(spark, base_dir))
+
+
 def revenue_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     survivors = cleaning.build_cleaned(raw_sales(spark, base_dir), extra=("amount_numeric",))
     return reports.revenue_by_currency(survivors)

@@ -693,6 +693,28 @@ UNION ALL SELECT 'sales_fact', count(*) FROM cleaned
 UNION ALL SELECT 'customer_summary', count(*) FROM customers
 UNION ALL SELECT 'product_performance', count(*) FROM products"""
 
+REVENUE_BY_PAYMENT_METHOD = _WITH + FACT_CTE + f"""
+SELECT order_year, order_month, payment_method, count(DISTINCT transaction_id) AS transactions,
+    CAST(sum(amount_usd) AS DECIMAL(28,2)) AS revenue_usd,
+    {_hdiv("sum(amount_usd)", "count(amount_usd)", width=18)} AS avg_transaction_value
+FROM fact GROUP BY order_year, order_month, payment_method"""
+FEED_REJECTS_BY_REASON = r"""
+WITH t AS (
+    SELECT source_file, line_no, regexp_replace(regexp_replace(line, '^\x{FEFF}', ''), '\r$', '') AS text FROM feed_lines
+), c AS (
+    SELECT source_file, line_no, length(text) - length(replace(text, '"', '')) AS quotes,
+        length(regexp_replace(text, '"[^"]*"', '', 'g'))
+            - length(replace(regexp_replace(text, '"[^"]*"', '', 'g'), ',', '')) + 1 AS fields
+    FROM t WHERE line_no <> 1 AND text <> ''
+), r AS (
+    SELECT source_file, line_no,
+        CASE WHEN quotes % 2 = 1 THEN 'unclosed quote' WHEN fields > 11 THEN 'too many fields'
+             WHEN fields < 11 THEN 'too few fields' END AS reason
+    FROM c
+)
+SELECT source_file, reason, count(*) AS rejected_lines, min(line_no) AS first_line_no
+FROM r WHERE reason IS NOT NULL GROUP BY source_file, reason"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_amounts": NORMALIZE_AMOUNTS,
@@ -759,4 +781,6 @@ REFERENCE_SQL: dict[str, str] = {
     "revenue_reconciliation": REVENUE_RECONCILIATION,
     "refresh_sales_marts": REFRESH_SALES_MARTS,
     "export_sales_csv": EXPORT_SALES_CSV,
+    "revenue_by_payment_method": REVENUE_BY_PAYMENT_METHOD,
+    "feed_rejects_by_reason": FEED_REJECTS_BY_REASON,
 }

@@ -56,6 +56,31 @@ def parse_feed_lines(lines: DataFrame, columns: list[str] | None = None) -> Data
     )
 
 
+def reject_reason(line: Column | str, expected: int | None = None) -> Column:
+    """Why a data line cannot load: ``unclosed quote``, ``too many fields`` or ``too few fields``; NULL if it loads."""
+    expected = len(RAW_COLUMNS) if expected is None else expected
+    text = line_text(line)
+    quotes = F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+    # With quotes balanced, removing every quoted stretch leaves only separating commas.
+    outside = F.regexp_replace(text, '"[^"]*"', "")
+    fields = F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit(""))) + 1
+    return (
+        F.when(quotes % 2 == 1, F.lit("unclosed quote"))
+        .when(fields > expected, F.lit("too many fields"))
+        .when(fields < expected, F.lit("too few fields"))
+    )
+
+
+def rejects_by_reason(lines: DataFrame) -> DataFrame:
+    """Per landed file and cause: quarantined data lines and the first such line."""
+    text = line_text("line")
+    body = lines.where((F.col("line_no") != 1) & (text != ""))
+    tagged = body.select("source_file", "line_no", reject_reason("line").alias("reason"))
+    return tagged.where(F.col("reason").isNotNull()).groupBy("source_file", "reason").agg(
+        F.count(F.lit(1)).alias("rejected_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """Rows for the raw sales table: the eleven fields plus file, line and arrival time."""
     return parsed.where(F.col("status") == OK).select(*RAW_COLUMNS, "source_file", "line_no", "received_at")
