@@ -15,7 +15,7 @@ def plan_text(df) -> str:
 def test_cleaning_is_native_and_shuffles_once_on_the_id(spark, small_dir):
     plan = plan_text(cleaning.build_cleaned(read_sales_records(spark, small_dir)))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 1
+    assert len(re.findall(r"Exchange hashpartitioning\([^\n]*transaction_id", plan)) == 1
 
 
 def test_marts_rank_without_single_partition_windows_over_rows(spark, small_dir):

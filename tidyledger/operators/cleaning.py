@@ -150,6 +150,16 @@ def survivor_key(
     return F.struct(*parts)
 
 
+def _id_groups(key: str) -> list[Column]:
+    """Grouping columns for one group per id: a hash of the id, then the id.
+
+    The hash is a function of the id (NULL ids still form one group), so the
+    groups are unchanged; it gives the sort-based aggregate a well-spread sort
+    prefix where ids share a long common prefix.
+    """
+    return [F.xxhash64(F.col(key)).alias("_id_hash"), F.col(key)]
+
+
 def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per id (NULL ids form one group): the kept line and its number of copies.
 
@@ -157,7 +167,7 @@ def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
     be present and count once in ``copies``.
     """
     return (
-        std.groupBy(key)
+        std.groupBy(*_id_groups(key))
         .agg(
             F.min(survivor_key()).alias("_best"),
             F.count_distinct(*[F.col(c) for c in LINE_KEY]).alias("copies"),
@@ -223,7 +233,9 @@ def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_ali
     std = standardize(raw, rates, country_aliases, category_aliases)
     columns = CLEANED_COLUMNS + [(c, c) for c in extra]
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in columns])
-    best = std.groupBy("transaction_id").agg(F.min(F.struct(survivor_key().alias("k"), payload.alias("v"))).alias("_best"))
+    best = std.groupBy(*_id_groups("transaction_id")).agg(
+        F.min(F.struct(survivor_key().alias("k"), payload.alias("v"))).alias("_best")
+    )
     return best.select(*[F.col(f"_best.v.{dst}").alias(dst) for dst, _ in columns])
 
 
