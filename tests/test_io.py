@@ -81,6 +81,17 @@ def test_incremental_restart_and_replay(spark, small_dir):
     assert after.exceptAll(expected).count() == 0 and expected.exceptAll(after).count() == 0
 
 
+def test_incremental_compaction_keeps_the_table(spark, small_dir):
+    raw = read_sales_records(spark, small_dir)
+    state = tempfile.mkdtemp(prefix="upsert-compact-")
+    incremental.apply_files(raw, state, max_files=3)
+    assert incremental.compact(spark, state) == 3
+    incremental.apply_files(raw, state)
+    target = incremental.upserted_table(spark, state)
+    expected = cleaning.build_cleaned(raw)
+    assert target.exceptAll(expected).count() == 0 and expected.exceptAll(target).count() == 0
+
+
 def test_stream_equals_batch(spark, small_dir):
     checkpoint = tempfile.mkdtemp(prefix="stream-")
     streamed = run_stream_validation(spark, small_dir, checkpoint, "stream_check")

@@ -22,7 +22,11 @@ State layout under ``state_dir`` (``<s>`` is the first sequence number of a run)
 * ``applied/from=<s>/`` - the run's files with their ``seq``, written after
   the changes.  Only sequences listed in ``applied`` count: change sets of a
   run that stopped before recording its files are ignored, and the restarted
-  run, which starts at the same ``<s>``, replaces them.
+  run, which starts at the same ``<s>``, replaces them;
+* ``base/upto=<n>/`` - optional snapshots written by :func:`compact`: the
+  table after sequence ``n``.  Readers start from the newest committed
+  snapshot and apply only later change sets, so reads do not grow with the
+  whole history.
 """
 
 from __future__ import annotations
@@ -55,18 +59,54 @@ def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return _read_or_none(spark, f"{state_dir}/applied")
 
 
+def _last_committed(applied: DataFrame) -> int:
+    return applied.agg(F.max("seq")).first()[0] or 0
+
+
+def _newest_base(spark: SparkSession, state_dir: str, last: int) -> tuple[DataFrame | None, int]:
+    """The newest snapshot taken at or before sequence ``last``, and its sequence (0 if none)."""
+    bases = _read_or_none(spark, f"{state_dir}/base")
+    if bases is None:
+        return None, 0
+    upto = bases.where(F.col("upto") <= last).agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, 0
+    return bases.where(F.col("upto") == upto).drop("upto"), upto
+
+
 def current_target(spark: SparkSession, state_dir: str) -> DataFrame | None:
     """The upserted table after the last committed file, as ``(transaction_id, k, v)``."""
     applied = committed(spark, state_dir)
+    if applied is None:
+        return None
+    last = _last_committed(applied)
+    base, upto = _newest_base(spark, state_dir, last)
     changes = _read_or_none(spark, f"{state_dir}/changes")
-    if applied is None or changes is None:
+    live = None
+    if changes is not None:
+        live = changes.where((F.col("seq") > upto) & (F.col("seq") <= last)).select(KEY, "k", "v")
+    if base is not None:
+        live = base if live is None else base.unionByName(live)
+    if live is None:
         return None
-    last = applied.agg(F.max("seq").alias("_last"))
-    live = changes.join(F.broadcast(last), F.col("seq") <= F.col("_last")).drop("_last")
     best = live.groupBy(KEY).agg(F.min(F.struct("k", "v")).alias("_b"))
     return best.select(KEY, F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
 
 
+def compact(spark: SparkSession, state_dir: str) -> int:
+    """Snapshot the current table as ``base/upto=<last committed seq>``; returns that sequence.
+
+    Nothing is removed: earlier change sets stay in place but are no longer read.
+    """
+    applied = committed(spark, state_dir)
+    target = current_target(spark, state_dir)
+    if applied is None or target is None:
+        return 0
+    last = _last_committed(applied)
+    target.write.mode("overwrite").parquet(f"{state_dir}/base/upto={last}")
+    return last
+
+
 def pending_files(raw: DataFrame, applied: DataFrame | None, max_files: int | None = None) -> DataFrame:
     """Files not yet applied, numbered after the last committed sequence in (received_at, source_file) order.
 
