@@ -272,6 +272,46 @@ def revenue_by_currency(survivors: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- deliveries
+def survivor_changes(std: DataFrame, kept: DataFrame) -> DataFrame:
+    """For ids delivered in two or more files: the first-arrived record against the kept one.
+
+    ``std`` is the standardized raw table; ``kept`` has one row per id with
+    ``source_file``, ``amount_usd`` and ``order_date`` of its survivor.  The
+    first arrival is the earliest (received_at, source_file, line_no).  Both
+    sides are one row per id from map-side-combined aggregates, so the join
+    carries no hot key.
+    """
+    first = std.groupBy("transaction_id").agg(
+        F.min(
+            F.struct("received_at", "source_file", "line_no", "amount_usd", F.col("order_date_clean").alias("order_date"))
+        ).alias("_f"),
+        F.count_distinct("source_file").alias("deliveries"),
+    )
+    repeated = first.where(F.col("deliveries") >= 2)
+    kept = kept.select(
+        F.col("transaction_id").alias("_id"),
+        F.col("source_file").alias("kept_source_file"),
+        F.col("amount_usd").alias("kept_amount_usd"),
+        F.col("order_date").alias("kept_order_date"),
+    )
+    joined = repeated.join(kept, repeated["transaction_id"].eqNullSafe(kept["_id"]), "left")
+    same = F.col("_f.amount_usd").eqNullSafe(F.col("kept_amount_usd")) & F.col("_f.order_date").eqNullSafe(
+        F.col("kept_order_date")
+    )
+    return joined.select(
+        "transaction_id",
+        "deliveries",
+        F.col("_f.source_file").alias("first_source_file"),
+        "kept_source_file",
+        F.col("_f.amount_usd").alias("first_amount_usd"),
+        "kept_amount_usd",
+        F.col("_f.order_date").alias("first_order_date"),
+        "kept_order_date",
+        yes_no(~same).alias("changed"),
+    )
+
+
+
 def duplicate_timing(raw: DataFrame, staging: DataFrame) -> DataFrame:
     """Per UTC arrival hour: distinct lines, duplicate lines, reloaded copies and duplicate share.
 

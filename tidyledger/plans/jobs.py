@@ -349,6 +349,13 @@ def segment_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.segment_category_mix(marts.sales_fact(cleaned, PROCESSED_AT), marts.customer_summary(cleaned, AS_OF))
 
 
+def survivor_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids delivered more than once: first-arrived record against the kept one."""
+    raw = raw_sales(spark, base_dir)
+    kept = cleaning.build_cleaned(raw, extra=("source_file",))
+    return reports.survivor_changes(cleaning.standardize(raw), kept)
+
+
 def revenue_by_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.revenue_by_payment_method(fact_table(spark, base_dir))
 

@@ -715,6 +715,20 @@ WITH t AS (
 SELECT source_file, reason, count(*) AS rejected_lines, min(line_no) AS first_line_no
 FROM r WHERE reason IS NOT NULL GROUP BY source_file, reason"""
 
+SURVIVOR_CHANGES = _WITH + """,
+firsts AS (
+    SELECT transaction_id, count(DISTINCT source_file) AS deliveries,
+        arg_min_null(source_file, (received_at, source_file, line_no)) AS first_source_file,
+        arg_min_null(amount_usd, (received_at, source_file, line_no)) AS first_amount_usd,
+        arg_min_null(order_date_clean, (received_at, source_file, line_no)) AS first_order_date
+    FROM std GROUP BY transaction_id HAVING count(DISTINCT source_file) >= 2
+)
+SELECT f.transaction_id, f.deliveries, f.first_source_file, k.source_file AS kept_source_file,
+    f.first_amount_usd, k.amount_usd AS kept_amount_usd, f.first_order_date, k.order_date_clean AS kept_order_date,
+    CASE WHEN f.first_amount_usd IS NOT DISTINCT FROM k.amount_usd AND f.first_order_date IS NOT DISTINCT FROM k.order_date_clean
+         THEN 'N' ELSE 'Y' END AS changed
+FROM firsts f LEFT JOIN (SELECT * FROM staging WHERE is_duplicate = 'N') k ON f.transaction_id IS NOT DISTINCT FROM k.transaction_id"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL: dict[str, str] = {
     "normalize_amounts": NORMALIZE_AMOUNTS,
@@ -783,4 +797,5 @@ REFERENCE_SQL: dict[str, str] = {
     "export_sales_csv": EXPORT_SALES_CSV,
     "revenue_by_payment_method": REVENUE_BY_PAYMENT_METHOD,
     "feed_rejects_by_reason": FEED_REJECTS_BY_REASON,
+    "survivor_changes": SURVIVOR_CHANGES,
 }
