@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators import cleaning
+from tidyledger.session import materialize
 
 KEY = "transaction_id"
 
@@ -149,7 +150,7 @@ def apply_files(raw: DataFrame, state_dir: str, max_files: int | None = None) ->
     """
     spark = raw.sparkSession
     applied = committed(spark, state_dir)
-    files = pending_files(raw, applied, max_files).checkpoint(eager=True)
+    files = materialize(pending_files(raw, applied, max_files))
     span = files.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first")).first()
     if span.n == 0:
         return 0

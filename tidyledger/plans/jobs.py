@@ -29,7 +29,7 @@ from tidyledger.functions.people import (
 )
 from tidyledger.operators import cleaning, fx, marts, profiling, reports, validation
 from tidyledger.plans import incremental, refresh
-from tidyledger.session import fresh_work_path, work_path
+from tidyledger.session import fresh_work_path, materialize, work_path
 from tidyledger.sources import feed
 from tidyledger.sources.sinks import replace_table
 from tidyledger.sources.tables import LINE_KEY, read_feed_lines, read_fx_rates, read_sales_records
@@ -59,7 +59,7 @@ def cleaned_once(spark: SparkSession, base_dir: str) -> DataFrame:
     Branches of one plan prune different columns, so Spark cannot reuse the
     survivor aggregation between them; the checkpoint computes it once.
     """
-    return cleaned_sales(spark, base_dir).checkpoint(eager=True)
+    return materialize(cleaned_sales(spark, base_dir))
 
 
 def staging_sales(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -405,7 +405,7 @@ def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     The parsed lines are checkpointed once so both writes and the returned
     rows come from one parse.
     """
-    parsed = feed.parse_feed_lines(read_feed_lines(spark, base_dir)).checkpoint(eager=True)
+    parsed = materialize(feed.parse_feed_lines(read_feed_lines(spark, base_dir)))
     run_dir = fresh_work_path(spark, "feed_load")
     feed.ingest_feed(parsed, f"{run_dir}/sales_records", f"{run_dir}/quarantine")
     return parsed.drop("received_at")

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job relies on: UTC calendar dates, adaptive execution
 # (partition coalescing and skew-join splitting), ANSI arithmetic.
@@ -73,3 +73,13 @@ def fresh_work_path(spark: SparkSession, *parts: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Uses a reliable checkpoint (never a local one), so a lost executor does
+    not lose the result.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
