@@ -90,7 +90,8 @@ def inverse_frequencies(documents: DataFrame, text: str) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], n))], ["bucket", "n"])
 
-    summed = documents.select(text).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = documents.select(text).mapInArrow(count, "bucket long, n long")
+    summed = materialize(counted.groupBy("bucket").agg(F.sum("n").alias("n")))
     total = summed.where("bucket = -1").select("n")
     # Only common buckets differ from 1: texts of average length over the rare share bound their number.
     common = summed.crossJoin(F.broadcast(total.withColumnRenamed("n", "total"))).where(F.col("n") > RARE_SHARE * F.col("total"))
