@@ -48,6 +48,7 @@ def _write(records: DataFrame, path: str) -> None:
     (
         records.select("value")
         .write.option("compression", "gzip")
+        .option("zlib.compress.level", "BEST_SPEED")
         .option("lineSep", "\r\n\r\n")
         .option("maxRecordsPerFile", RECORDS_PER_FILE)
         .text(path)
