@@ -10,6 +10,7 @@ edit recomputes entries only until they agree with the old ones again.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose encodings one task remembers; beyond it, it starts anew.
 REMEMBERED_PIECES = 1_000_000
-#: Longer pieces are encoded each time they occur and not remembered.
-REMEMBERED_BYTES = 64
+#: Longer pieces are encoded anew in each batch of texts and not remembered.
+REMEMBERED_CHARS = 64
+#: Characters of the texts in a batch; a longer text is a batch by itself.
+CHARS_AT_ONCE = 4_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,7 +97,8 @@ class PrefixTable:
     def _last_token(self, end: int) -> int:
         vocabulary, data, last = self.vocabulary, self.data, self.last
         rank, known = vocabulary.ranks.get, vocabulary._pairs.get
-        for start in range(max(0, end - vocabulary.longest), end):
+        # Last tokens are mostly short.
+        for start in range(end - 1, max(0, end - vocabulary.longest) - 1, -1):
             token = rank(data[start:end])
             if token is None:
                 continue
@@ -113,6 +117,17 @@ class PrefixTable:
         for end in range(len(self.last) + 1, len(self.data) + 1):
             self.last.append(self._last_token(end))
 
+    def change_to(self, data: bytes) -> None:
+        """Hold ``data`` instead, keeping the entries of the prefix that both share."""
+        shared = 0
+        for old, new in zip(self.data, data):
+            if old != new:
+                break
+            shared += 1
+        del self.last[shared:]
+        self.data = data[:shared]
+        self.append(data[shared:])
+
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in the place of ``data[start:stop]``; the number of entries computed anew.
 
@@ -141,23 +156,58 @@ class PrefixTable:
         return out[::-1]
 
 
-class PieceEncoder(dict):
-    """Encodings by piece of text, as little-endian 32-bit ids, filled as pieces come up."""
+def split_pieces(column: pa.Array, pattern: str) -> Iterator[list[list[str]]]:
+    """The pieces of each text, null as empty, some whole texts at a time."""
+    pieces, found, chars = regex.compile(pattern), [], 0
+    for text in column:
+        text = text.as_py() or ""
+        found.append(pieces.findall(text))
+        chars += len(text)
+        if chars >= CHARS_AT_ONCE:
+            yield found
+            found, chars = [], 0
+    yield found
+
+
+class KnownPieces(dict):
+    """What is known of each piece of text; a full memory is emptied."""
+
+    def learn(self, pieces: set[str]) -> dict:
+        raise NotImplementedError
+
+    def of_texts(self, texts: list[list[str]]) -> Iterator[Iterator]:
+        """The values of each text's pieces in order."""
+        pieces = set().union(*texts)
+        new = pieces - self.keys()
+        if len(self) + len(new) > REMEMBERED_PIECES:
+            self.clear()
+            new = pieces
+        self.update(self.learn(new))
+        for text in texts:
+            yield map(self.__getitem__, text)
+        for piece in new:
+            if len(piece) > REMEMBERED_CHARS:
+                del self[piece]
+
+
+class PieceEncoder(KnownPieces):
+    """Encodings by piece, as little-endian 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
         self.vocabulary = vocabulary
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode("utf-8")
-        whole = self.vocabulary.ranks.get(data)  # a piece that is a token needs no merges
-        ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).ids()
-        out = np.array(ids, "<u4").tobytes()
-        if len(data) <= REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = out
-        return out
+    def learn(self, pieces: set[str]) -> dict[str, bytes]:
+        """Encode pieces in sorted order, so that one prefix table serves all that share a prefix."""
+        found, table, ranks = {}, PrefixTable(self.vocabulary), self.vocabulary.ranks
+        for data, piece in sorted((piece.encode("utf-8"), piece) for piece in pieces):
+            whole = ranks.get(data)  # a piece that is a token needs no merges
+            if whole is None:
+                table.change_to(data)
+                found[piece] = b"".join([token.to_bytes(4, "little") for token in table.ids()])
+            else:
+                found[piece] = whole.to_bytes(4, "little")
+        return found
 
 
 def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
@@ -171,8 +221,8 @@ def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces, known = regex.compile(pattern), shared.value
-        return pa.array([b"".join(map(known.__getitem__, pieces.findall(t or ""))) for t in texts.to_pylist()], pa.binary())
+        known = shared.value
+        return pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
 
     return encode
 

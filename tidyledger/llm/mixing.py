@@ -11,6 +11,8 @@ from tidyledger.session import materialize
 WORD = r"[^ \t-\r]+"
 #: Each source's random order is cut into 2 ** RANGE_BITS ranges of keys; keys have KEY_BITS bits.
 RANGE_BITS, KEY_BITS = 10, 62
+#: Most sources whose plan is sent to every executor.
+MOST_BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -90,6 +92,9 @@ def mix_plan(keyed: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs:
 
 
 def _with_plan(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    plan = materialize(plan)
+    if plan.count() <= MOST_BROADCAST_SOURCES:  # else a shuffle join, which splits a source with very many rows
+        plan = F.broadcast(plan)
     plan = plan.withColumnsRenamed({c: f"_plan_{c}" for c in plan.columns})
     return keyed.join(plan, F.col("_source").eqNullSafe(F.col("_plan_source")))
 

@@ -5,16 +5,10 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.llm.byte_bpe import SPLIT_PATTERN, read_ranks
-
-#: Pre-tokens whose counts one task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 1_000_000
-#: Longer pre-tokens are counted each time they occur and not remembered.
-REMEMBERED_BYTES = 64
+from tidyledger.llm.byte_bpe import SPLIT_PATTERN, KnownPieces, read_ranks, split_pieces
 
 
 def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -23,7 +17,7 @@ def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
     return {token: -math.log(rank + 1) - total for token, rank in ranks.items()}
 
 
-class PieceCounts(dict):
+class PieceCounts(KnownPieces):
     """Number of tokens in the likeliest segmentation of each pre-token."""
 
     def __init__(self, scores: dict[bytes, float]):
@@ -61,24 +55,9 @@ class PieceCounts(dict):
             found[piece], before = path[-1][1], data
         return found
 
-    def of_texts(self, texts: list[list[str]]) -> list[int]:
-        """Total count of each text's pre-tokens."""
-        new = set().union(*texts) - self.keys() if texts else set()
-        found = self.learn(new)
-        if len(self) + len(found) > REMEMBERED_PIECES:
-            found.update((p, self[p]) for p in set().union(*texts) & self.keys())
-            self.clear()
-        self.update(found)
-        counts = [sum(map(self.__getitem__, pieces)) for pieces in texts]
-        for piece in found:
-            if len(piece) > REMEMBERED_BYTES:
-                del self[piece]
-        return counts
-
 
 def count_tokens(
-    documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN,
-    texts_at_once: int = 1000,
+    documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of the whole text, one row per row of ``documents``.
 
@@ -91,9 +70,7 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
-        pieces, known, out = regex.compile(pattern), shared.value, []
-        for first in range(0, len(column), texts_at_once):
-            out += known.of_texts([pieces.findall(t or "") for t in column.slice(first, texts_at_once).to_pylist()])
-        return pa.array(out, pa.int64())
+        known = shared.value
+        return pa.array([sum(counts) for some in split_pieces(column, pattern) for counts in known.of_texts(some)], pa.int64())
 
     return documents.select(F.col(doc_id).alias("doc_id"), count(F.col(text)).alias("n_tokens"))
