@@ -10,6 +10,7 @@ edit recomputes entries only until they agree with the old ones again.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -204,7 +205,8 @@ class PieceEncoder(KnownPieces):
             whole = ranks.get(data)  # a piece that is a token needs no merges
             if whole is None:
                 table.change_to(data)
-                found[piece] = b"".join([token.to_bytes(4, "little") for token in table.ids()])
+                ids = table.ids()
+                found[piece] = struct.pack(f"<{len(ids)}I", *ids)
             else:
                 found[piece] = whole.to_bytes(4, "little")
         return found
@@ -229,12 +231,21 @@ def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
 
 def token_decoder(spark: SparkSession, ranks_path: str):
     """A column function from packed token ids back to the bytes of the text."""
-    shared = spark.sparkContext.broadcast({rank: token for token, rank in read_ranks(ranks_path).items()})
+    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+    by_id = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+    sizes = np.array([len(token) for token in by_id])
+    shared = spark.sparkContext.broadcast((np.frombuffer(b"".join(by_id), np.uint8), np.cumsum(sizes) - sizes, sizes))
+
+    def text_bytes(packed: bytes) -> bytes:
+        letters, starts, sizes = shared.value
+        ids = np.frombuffer(packed, "<u4")
+        size = sizes[ids]
+        shift = starts[ids] - (np.cumsum(size) - size)
+        return letters[np.repeat(shift, size) + np.arange(size.sum())].tobytes()
 
     @F.arrow_udf("binary")
-    def decode(packed: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, np.frombuffer(p or b"", "<u4").tolist())) for p in packed.to_pylist()], pa.binary())
+    def decode(column: pa.Array) -> pa.Array:
+        return pa.array([text_bytes(packed.as_py() or b"") for packed in column], pa.binary())
 
     return decode
 
