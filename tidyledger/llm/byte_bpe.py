@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose encodings one task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 600_000
+#: Pairs of tokens of which a task remembers whether they fit; beyond it, it starts anew.
+REMEMBERED_PAIRS = 500_000
 #: Longer pieces are encoded anew in each batch of texts and not remembered.
 REMEMBERED_CHARS = 64
 #: Characters of the texts in a batch; a longer text is a batch by itself.
@@ -43,7 +45,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[int, bool] = {}  # by left << 32 | right
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``; None for a single byte or a token no merge makes."""
@@ -69,8 +71,10 @@ class Vocabulary:
         each other sooner than the merge undone last.  Of equal merges the left
         one comes first.
         """
-        pair = (left, right)
+        pair = left << 32 | right
         if pair not in self._pairs:
+            if len(self._pairs) >= REMEMBERED_PAIRS:
+                self._pairs.clear()
             self._pairs[pair] = self.made(left) and self.made(right) and self._border_holds(left, right)
         return self._pairs[pair]
 
@@ -107,7 +111,7 @@ class PrefixTable:
                 if vocabulary.made(token):
                     return token
                 continue
-            fits = known((last[start - 1], token))
+            fits = known(last[start - 1] << 32 | token)
             if vocabulary.fits(last[start - 1], token) if fits is None else fits:
                 return token
         raise ValueError("the vocabulary lacks a token for a single byte")

@@ -103,7 +103,7 @@ def inverse_frequencies(documents: DataFrame, text: str) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _sampling_table() -> np.ndarray:
-    """For each rounded weight and random entry, the sampling value as sortable upper 32 bits.
+    """For each rounded weight and random entry, the sampling value as a sortable integer.
 
     An entry holds the draws r, c ~ Gamma(2, 1) and b ~ U(0, 1).  A shingle of
     weight w gets t = floor(ln w / r + b) and the value ln c - r (t - b + 1); the
@@ -112,11 +112,12 @@ def _sampling_table() -> np.ndarray:
     random = np.random.default_rng(5)
     r, c = random.gamma(2.0, size=(2, 1 << _ENTRY_BITS))
     b = random.random(1 << _ENTRY_BITS)
-    log_weights = np.arange(_LOWEST, _HIGHEST + 1)[:, None] * (np.log(2) / 4)
-    value = np.log(c) - r * (np.floor(log_weights / r + b) - b + 1)
-    bits = value.astype(np.float32).view(np.uint32)
-    ordered = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
-    return (ordered.astype(np.uint64) << np.uint64(32)).ravel()
+    out = np.empty((_HIGHEST - _LOWEST + 1, 1 << _ENTRY_BITS), np.uint32)
+    for row, quarters in zip(out, range(_LOWEST, _HIGHEST + 1)):
+        value = np.log(c) - r * (np.floor(quarters * np.log(2) / 4 / r + b) - b + 1)
+        bits = value.astype(np.float32).view(np.uint32)
+        row[:] = np.where(bits >> 31, ~bits, bits | np.uint32(1 << 31))
+    return out.ravel()
 
 
 def _weight_classes(hashed: np.ndarray, times: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -137,7 +138,8 @@ def _samples(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         drawn = hashed * factor
         entry = (drawn >> np.uint64(64 - _ENTRY_BITS)).astype(np.int64)
         entry += row
-        out[:, k] = np.minimum.reduceat(table[entry] | (drawn & np.uint64(0xFFFFFFFF)), starts)
+        value = table[entry].astype(np.uint64) << np.uint64(32)
+        out[:, k] = np.minimum.reduceat(value | (drawn & np.uint64(0xFFFFFFFF)), starts)
     return owner[starts], out
 
 
