@@ -12,6 +12,8 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,22 @@ from pyspark.sql import functions as F
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose encodings one task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 400_000
 #: Pairs of tokens of which a task remembers whether they fit; beyond it, it starts anew.
-REMEMBERED_PAIRS = 500_000
+REMEMBERED_PAIRS = 400_000
 #: Longer pieces are encoded anew in each batch of texts and not remembered.
 REMEMBERED_CHARS = 64
 #: Characters of the texts in a batch; a longer text is a batch by itself.
-CHARS_AT_ONCE = 4_000_000
+CHARS_AT_ONCE = 2_000_000
+
+
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks from lines of ``base64-token rank``."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and their ranks from a file of ``base64-token rank`` lines."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return parse_ranks(Path(path).read_bytes())
 
 
 class Vocabulary:
@@ -216,6 +221,12 @@ class PieceEncoder(KnownPieces):
         return found
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(rank_lines: bytes) -> PieceEncoder:
+    """The encoder of a worker process; one serves all queries, so that its memory is taken once."""
+    return PieceEncoder(Vocabulary(parse_ranks(rank_lines)))
+
+
 def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
     """A column function from text to its token ids, packed as little-endian unsigned 32-bit integers.
 
@@ -223,11 +234,11 @@ def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PAT
     text.  Null and empty texts have no ids.  The vocabulary (one entry per
     token) is read once and sent to every executor.
     """
-    shared = spark.sparkContext.broadcast(PieceEncoder(Vocabulary(read_ranks(ranks_path))))
+    shared = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        known = shared.value
+        known = _worker_encoder(shared.value)
         return pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
 
     return encode

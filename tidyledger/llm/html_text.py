@@ -14,7 +14,7 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
-    | </?[a-z][^>]*>
+    | </?[a-z][^>]*(?:>|\Z)
     | <[!?][^>]*>""",
     re.S | re.I | re.X,
 )
@@ -49,33 +49,32 @@ SIBLING_WEIGHT = 12
 class _Element:
     """An open element: its parent, and what its own markup says for and against article text."""
 
-    __slots__ = ("tag", "parent", "depth", "tag_cost", "name_cost", "article", "last_block")
+    __slots__ = ("tag", "parent", "depth", "outside", "article", "last_block")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str):
         self.tag, self.parent, self.last_block = tag, parent, None
         self.depth = parent.depth + 1 if parent else 0
-        self.article = tag in ("article", "main")
-        self.tag_cost = OUTSIDE_COST if tag in _OUTSIDE_TAGS else HEADER_COST if tag == "header" else 0
-        self.name_cost = 0
+        self.article, self.outside = tag in ("article", "main"), tag in _OUTSIDE_TAGS
         for kind, *values in _NAMES.findall(attributes) if attributes else ():
             value = "".join(values)
             if kind.lower() == "role":
-                self.tag_cost = max(self.tag_cost, OUTSIDE_COST * (value.lower() in _OUTSIDE_ROLES))
+                self.outside |= value.lower() in _OUTSIDE_ROLES
                 self.article |= value.lower() in ("main", "article")
-            elif any(w.lower() in _OUTSIDE_NAMES for w in _NAME_WORDS.findall(value)):
-                self.name_cost = OUTSIDE_COST
-        if self.article:  # what wraps the article says nothing about it by its name
-            while parent:
-                parent.name_cost, parent = 0, parent.parent
+            else:
+                self.outside |= any(w.lower() in _OUTSIDE_NAMES for w in _NAME_WORDS.findall(value))
 
     def costs(self) -> tuple[int, int]:
         """Cost of calling text in here content, and of calling it boilerplate."""
-        outside, article, at = 0, 0, self
+        outside = header = article = False
+        at = self
         while at:
-            outside = max(outside, at.tag_cost, at.name_cost)
-            article = max(article, ARTICLE_COST * at.article)
+            outside |= at.outside
+            header |= at.tag == "header"
+            article |= at.article
             at = at.parent
-        return outside, article
+        if outside:
+            return OUTSIDE_COST, 0
+        return (0, ARTICLE_COST) if article else (HEADER_COST * header, 0)
 
 
 def blocks_of(html: str) -> list[tuple[str, int, _Element]]:
@@ -85,7 +84,7 @@ def blocks_of(html: str) -> list[tuple[str, int, _Element]]:
     an open paragraph.  Markup that never ends is dropped with its text.
     """
     at = _Element("", None, "")
-    blocks, pieces, linked, links = [], [], 0, 0
+    blocks, pieces, linked, links, article_seen = [], [], 0, 0, False
 
     def finish() -> None:
         nonlocal linked
@@ -128,6 +127,10 @@ def blocks_of(html: str) -> list[tuple[str, int, _Element]]:
                 if tag in ("li", "td", "th", "tr", "dt", "dd", "option") and at.tag == tag:
                     at = at.parent
                 at = _Element(tag, at, found["attributes"])
+                if at.article and not article_seen:  # what wraps the article says nothing against it
+                    article_seen, up = True, at.parent
+                    while up:
+                        up.outside, up = False, up.parent
     add(html[position:])
     finish()
     return blocks

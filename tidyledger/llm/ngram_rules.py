@@ -13,8 +13,9 @@ from tidyledger.llm.byte_words import NON_SPACE, Texts, mix, split_texts, window
 BUCKET_BITS = 16
 #: Bytes in an n-gram.
 NGRAM_BYTES = 4
-#: Lowest mean log ratio (nats per n-gram) of a text that is kept.
-LEAST_RATIO = -0.2
+#: Lowest mean log ratio (nats per n-gram) of a text that is kept.  Text in a language that trusted
+#: texts have less of than the corpus lies somewhat under 0, and symbol or list junk around -2.
+LEAST_RATIO = -0.7
 #: Fewest words, largest share of words in repeated five-word windows.
 FEWEST_WORDS, MOST_REPEATED = 10, 0.2
 #: Most trusted texts that the target is counted on.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.llm.byte_bpe import SPLIT_PATTERN, KnownPieces, read_ranks, split_pieces
+from tidyledger.llm.byte_bpe import SPLIT_PATTERN, KnownPieces, parse_ranks, split_pieces
 
 
 def rank_scores(ranks: dict[bytes, int]) -> dict[bytes, float]:
@@ -56,6 +58,12 @@ class PieceCounts(KnownPieces):
         return found
 
 
+@lru_cache(maxsize=1)
+def _worker_counts(rank_lines: bytes) -> PieceCounts:
+    """The counts of a worker process; they serve all its queries."""
+    return PieceCounts(rank_scores(parse_ranks(rank_lines)))
+
+
 def count_tokens(
     documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
@@ -66,11 +74,11 @@ def count_tokens(
     Null and empty texts count 0.  Distinct pre-tokens of a task's texts are
     counted once and remembered up to a bound.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(PieceCounts(rank_scores(read_ranks(ranks_path))))
+    shared = documents.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
-        known = shared.value
+        known = _worker_counts(shared.value)
         return pa.array([sum(counts) for some in split_pieces(column, pattern) for counts in known.of_texts(some)], pa.int64())
 
     return documents.select(F.col(doc_id).alias("doc_id"), count(F.col(text)).alias("n_tokens"))
