@@ -7,13 +7,15 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidyledger.operators import cleaning
 from tidyledger.operators.reports import line_failures
-from tidyledger.plans import incremental
+from tidyledger.plans import incremental, jobs
+from tidyledger.session import lasting_path
 from tidyledger.sources.feed import load_accounting, parse_feed_lines
-from tidyledger.sources.sinks import export_csv, read_csv_export
+from tidyledger.sources.sinks import export_csv, read_csv_export, read_published, replace_table
 from tidyledger.sources.tables import RAW_COLUMNS, read_feed_lines, read_sales_records
 from tidyledger.streaming.validation import daily_failure_counts, run_stream_validation
 
@@ -137,3 +139,40 @@ def test_reject_reasons_cover_exactly_the_quarantined_lines(spark, medium_dir):
     by_reason = rejects_by_reason(lines)
     assert by_reason.agg(F.sum("rejected_lines")).first()[0] == rejected
     assert {r.reason for r in by_reason.collect()} <= {"unclosed quote", "too many fields", "too few fields"}
+
+
+def test_stream_counts_agree_for_one_file_and_many(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/sales_records.parquet")
+    raw.repartition(6).write.parquet(f"{tmp_path}/many/sales_records.parquet")
+    one = jobs.stream_validation_by_day(spark, small_dir).collect()
+    assert len(one) > 0 and jobs.stream_validation_by_day(spark, f"{tmp_path}/many").collect() == one
+    assert jobs.stream_validation_by_day(spark, f"{tmp_path}/many").collect() == one
+
+
+def test_a_failed_write_leaves_the_published_version(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    replace_table(spark.range(3), path)
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(spark.range(5).select(F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id")), path)
+    assert read_published(spark, path).count() == 3
+    replace_table(spark.range(4), path)
+    assert read_published(spark, path).count() == 4
+
+
+def test_feed_files_are_loaded_once_and_upserts_resume(spark, small_dir):
+    rows = jobs.load_sales_feed(spark, small_dir).count()
+    table = f"{lasting_path(spark, small_dir, 'feed')}/sales_records"
+    loaded = spark.read.parquet(table).count()
+    assert jobs.load_sales_feed(spark, small_dir).count() == rows and spark.read.parquet(table).count() == loaded > 0
+    first = jobs.incremental_merge_cleaned(spark, small_dir)
+    assert jobs.incremental_merge_cleaned(spark, small_dir).exceptAll(first).count() == 0
+
+
+def test_shares_of_a_small_total_are_null_instead_of_failing(spark, tmp_path):
+    # Made-up sales of 1,000.00 and -999.00 in one month.
+    rows = [(f"TRX_000000000{i}", f"CUST_{i}", f"c{i}@x.com", "PROD_ABC00001", "1", amount, "USD", "2024-05-02", country, "PayPal", "Home",
+             "drop/a.csv", i + 2) for i, (amount, country) in enumerate([("1000.00", "France"), ("(999.00)", "Japan")])]
+    raw = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", source_file string, line_no long")
+    raw.withColumn("received_at", F.lit("2024-05-03").cast("timestamp")).write.parquet(f"{tmp_path}/sales_records.parquet")
+    assert jobs.revenue_by_region_month(spark, str(tmp_path)).count() == 2
+    assert jobs.revenue_by_currency(spark, str(tmp_path)).count() == 1

@@ -22,8 +22,8 @@ def test_marts_rank_without_single_partition_windows_over_rows(spark, small_dir)
     cleaned = cleaning.build_cleaned(read_sales_records(spark, small_dir))
     as_of = __import__("datetime").date(2025, 1, 31)
     distributed = (
-        marts.customer_summary(cleaned, as_of, single_task_rows=0),
-        marts.product_performance(cleaned, single_task_rows=0),
+        marts.customer_summary(cleaned, as_of),
+        marts.product_performance(cleaned),
     )
     for df in distributed:
         plan = plan_text(df)

@@ -116,7 +116,7 @@ def repeat_customer_stats(cleaned: DataFrame) -> DataFrame:
         "transactions",
         div_half_up("transactions", "customers").cast(MONEY).alias("avg_transactions_per_customer"),
         "repeat_customers",
-        pct("repeat_customers", "customers").cast(PCT).alias("repeat_share_pct"),
+        pct("repeat_customers", "customers").try_cast(PCT).alias("repeat_share_pct"),
     )
 
 
@@ -149,7 +149,7 @@ def cleaning_impact(staging: DataFrame) -> DataFrame:
                 F.struct(
                     F.lit(name).alias("metric"),
                     F.col(f"_n{i}").alias("rows"),
-                    pct(F.col(f"_n{i}"), F.col("_all")).cast(PCT).alias("pct"),
+                    pct(F.col(f"_n{i}"), F.col("_all")).try_cast(PCT).alias("pct"),
                     F.col(f"_r{i}").cast(TOTAL).alias("revenue_usd"),
                 )
                 for i, (name, _) in enumerate(rules_)
@@ -180,8 +180,8 @@ def field_completeness(raw: DataFrame, cleaned: DataFrame) -> DataFrame:
             *[
                 F.struct(
                     F.lit(c).alias("field"),
-                    pct(F.col(f"b_{i}"), F.col("b_all")).cast(PCT).alias("before_pct"),
-                    pct(F.col(f"a_{i}"), F.col("a_all")).cast(PCT).alias("after_pct"),
+                    pct(F.col(f"b_{i}"), F.col("b_all")).try_cast(PCT).alias("before_pct"),
+                    pct(F.col(f"a_{i}"), F.col("a_all")).try_cast(PCT).alias("after_pct"),
                 )
                 for i, c in enumerate(RAW_COLUMNS)
             ]
@@ -216,7 +216,7 @@ def revenue_by_region_month(fact: DataFrame) -> DataFrame:
         F.sum("amount_usd").cast(TOTAL).alias("revenue_usd"),
     )
     month = Window.partitionBy("order_year", "order_month")
-    share = pct(F.col("revenue_usd"), F.sum("revenue_usd").over(month)).cast(PCT)
+    share = pct(F.col("revenue_usd"), F.sum("revenue_usd").over(month)).try_cast(PCT)
     return grouped.withColumn("revenue_share_pct", share)
 
 
@@ -267,7 +267,7 @@ def revenue_by_currency(survivors: DataFrame) -> DataFrame:
     out = grouped.crossJoin(F.broadcast(total))
     return out.select(
         "original_currency", "transactions", "amount_local", "revenue_usd", "unparsed",
-        pct("revenue_usd", "_total").cast(PCT).alias("usd_share_pct"),
+        pct("revenue_usd", "_total").try_cast(PCT).alias("usd_share_pct"),
     )
 
 
@@ -327,7 +327,7 @@ def duplicate_timing(raw: DataFrame, staging: DataFrame) -> DataFrame:
         "lines",
         "duplicates",
         (F.col("_rows") - F.col("lines")).alias("reloaded_rows"),
-        pct("duplicates", "lines").cast(PCT).alias("duplicate_pct"),
+        pct("duplicates", "lines").try_cast(PCT).alias("duplicate_pct"),
     ).orderBy("arrival_hour")
 
 

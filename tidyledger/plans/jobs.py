@@ -3,7 +3,7 @@
 A job reads ``sales_records`` (and ``fx_rates`` or ``feed_lines`` where
 noted) from ``base_dir``, composes operators, and returns a DataFrame without
 collecting it.  Jobs that publish a table write it under the session's shared
-working folder (see :func:`tidyledger.session.work_path`) and return the
+working folder (see :func:`tidyledger.session.lasting_path`) and return the
 table as read back.
 
 Default parameters: reports are computed as of :data:`AS_OF`, and the fact
@@ -12,6 +12,7 @@ table is stamped with :data:`PROCESSED_AT`, so reruns are reproducible.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from tidyledger.functions.people import (
 )
 from tidyledger.operators import cleaning, fx, marts, profiling, reports, validation
 from tidyledger.plans import incremental, refresh
-from tidyledger.session import fresh_work_path, materialize, work_path
+from tidyledger.session import fresh_work_path, lasting_path, materialize
 from tidyledger.sources import feed
 from tidyledger.sources.sinks import replace_table
 from tidyledger.sources.tables import LINE_KEY, read_feed_lines, read_fx_rates, read_sales_records
@@ -70,8 +71,9 @@ def fact_table(spark: SparkSession, base_dir: str, processed_at: datetime = PROC
     return marts.sales_fact(cleaned_sales(spark, base_dir), processed_at)
 
 
-def table_dir(spark: SparkSession, name: str) -> str:
-    return work_path(spark, "tables", name)
+def table_dir(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where the table ``name`` built from ``base_dir`` is published; see :func:`sinks.read_published`."""
+    return lasting_path(spark, base_dir, "published", name)
 
 
 # ------------------------------------------------------- per-row cleaning
@@ -139,11 +141,11 @@ def audit_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_staging_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replace_table(staging_sales(spark, base_dir), table_dir(spark, "staging_sales_data"))
+    return replace_table(staging_sales(spark, base_dir), table_dir(spark, base_dir, "staging_sales_data"))
 
 
 def build_cleaned_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replace_table(cleaned_sales(spark, base_dir), table_dir(spark, "cleaned_sales_data"))
+    return replace_table(cleaned_sales(spark, base_dir), table_dir(spark, base_dir, "cleaned_sales_data"))
 
 
 def cleaning_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,7 +244,7 @@ def check_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     results = validation.validation_suite(cleaned_once(spark, base_dir))
-    return replace_table(results, table_dir(spark, "validation_results"))
+    return replace_table(results, table_dir(spark, base_dir, "validation_results"))
 
 
 def validation_details(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -255,22 +257,22 @@ def validation_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- marts
 def build_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return replace_table(fact_table(spark, base_dir), table_dir(spark, "sales_fact"))
+    return replace_table(fact_table(spark, base_dir), table_dir(spark, base_dir, "sales_fact"))
 
 
 def build_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     table = marts.customer_summary(cleaned_sales(spark, base_dir), AS_OF)
-    return replace_table(table, table_dir(spark, "customer_summary"))
+    return replace_table(table, table_dir(spark, base_dir, "customer_summary"))
 
 
 def build_product_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     table = marts.product_performance(cleaned_sales(spark, base_dir))
-    return replace_table(table, table_dir(spark, "product_performance"))
+    return replace_table(table, table_dir(spark, base_dir, "product_performance"))
 
 
 def build_daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     table = marts.daily_sales_summary(cleaned_sales(spark, base_dir))
-    return replace_table(table, table_dir(spark, "daily_sales_summary"))
+    return replace_table(table, table_dir(spark, base_dir, "daily_sales_summary"))
 
 
 def daily_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -280,7 +282,7 @@ def daily_sales_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_data_quality_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     table = marts.data_quality_metrics(raw_sales(spark, base_dir), cleaned_sales(spark, base_dir))
-    return replace_table(table, table_dir(spark, "data_quality_metrics"))
+    return replace_table(table, table_dir(spark, base_dir, "data_quality_metrics"))
 
 
 def executive_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -402,23 +404,27 @@ def convert_currency_dated(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse landed feed lines, append accepted rows to a raw table and rejects to a quarantine table.
 
-    The parsed lines are checkpointed once so both writes and the returned
-    rows come from one parse.
+    The tables last, and a file that a table already has rows of is not
+    appended again.  The parsed lines are checkpointed once so both writes and
+    the returned rows come from one parse.
     """
     parsed = materialize(feed.parse_feed_lines(read_feed_lines(spark, base_dir)))
-    run_dir = fresh_work_path(spark, "feed_load")
-    feed.ingest_feed(parsed, f"{run_dir}/sales_records", f"{run_dir}/quarantine")
+    loaded = lasting_path(spark, base_dir, "feed")
+    feed.ingest_feed(parsed, f"{loaded}/sales_records", f"{loaded}/quarantine")
     return parsed.drop("received_at")
 
 
 def refresh_sales_marts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild all published tables from the raw feed and report their row counts."""
-    tables = refresh.refresh_tables(raw_sales(spark, base_dir), work_path(spark, "published"), AS_OF, PROCESSED_AT)
+    tables = refresh.refresh_tables(raw_sales(spark, base_dir), lasting_path(spark, base_dir, "published"), AS_OF, PROCESSED_AT)
     return refresh.row_counts(spark, tables)
 
 
-def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the cleaned, fact, customer and product tables as checked CSV folders."""
+def export_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the cleaned, fact, customer and product tables as checked CSV folders under ``out_dir``.
+
+    Without it they go to ``exports`` beside the published tables.
+    """
     cleaned = replace_table(cleaned_sales(spark, base_dir), fresh_work_path(spark, "export_source"))
     tables = {
         "cleaned_sales_data": cleaned,
@@ -426,18 +432,17 @@ def export_sales_csv(spark: SparkSession, base_dir: str) -> DataFrame:
         "customer_summary": marts.customer_summary(cleaned, AS_OF),
         "product_performance": marts.product_performance(cleaned),
     }
-    return refresh.export_tables(spark, tables, fresh_work_path(spark, "export"))
+    return refresh.export_tables(spark, tables, out_dir or lasting_path(spark, base_dir, "exports"))
 
 
 def incremental_merge_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert every delivered file in arrival order into a fresh cleaned table and return it."""
-    state = fresh_work_path(spark, "incremental")
+    """Upsert every file not applied yet, in arrival order, into the lasting cleaned table and return it."""
+    state = lasting_path(spark, base_dir, "incremental")
     incremental.apply_files(raw_sales(spark, base_dir), state)
     return incremental.upserted_table(spark, state)
 
 
 def stream_validation_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the raw table and keep running failure counts per arrival day."""
-    checkpoint = fresh_work_path(spark, "stream_validation")
-    name = "stream_validation_" + checkpoint.rsplit("-", 1)[-1]
-    return run_stream_validation(spark, base_dir, checkpoint, name)
+    """Stream new files of the raw table and keep running failure counts per arrival day."""
+    checkpoint = lasting_path(spark, base_dir, "stream_validation")
+    return run_stream_validation(spark, base_dir, checkpoint, f"stream_validation_{uuid.uuid4().hex[:12]}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -16,6 +17,7 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -60,6 +62,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def lasting_path(spark: SparkSession, base_dir: str, *parts: str) -> str:
+    """A path that every session with the same settings finds again, separate for each ``base_dir``.
+
+    It lies under ``spark.tidyledger.home``, else under ``spark.checkpoint.dir``,
+    else beside the context's checkpoint folder.
+    """
+    conf = spark.sparkContext.getConf()
+    home = spark.conf.get("spark.tidyledger.home", None) or conf.get("spark.checkpoint.dir", None)
+    home = home or checkpoint_root(spark).rstrip("/").rpartition("/")[0]
+    own = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return "/".join([home.rstrip("/"), "tidyledger-tables", own, *parts])
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder (``<checkpoint root>/tidyledger/...``)."""
     root = checkpoint_root(spark).rstrip("/")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tidyledger.sources.tables import RAW_COLUMNS
 
@@ -107,9 +108,17 @@ def load_accounting(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def ingest_feed(parsed: DataFrame, raw_table: str, quarantine_table: str) -> None:
-    """Append accepted rows to the raw table and rejected lines to the quarantine table."""
-    accepted_rows(parsed).write.mode("append").parquet(raw_table)
-    rejected_rows(parsed).write.mode("append").parquet(quarantine_table)
+    """Append accepted rows to the raw table and rejected lines to the quarantine table.
+
+    Rows of a file that a table has rows of already are left out there.
+    """
+    for rows, table in ((accepted_rows(parsed), raw_table), (rejected_rows(parsed), quarantine_table)):
+        try:
+            loaded = parsed.sparkSession.read.schema(rows.schema).parquet(table).select("source_file").distinct()
+            rows = rows.join(loaded, "source_file", "left_anti").select(rows.columns)
+        except AnalysisException:  # no such table yet
+            pass
+        rows.write.mode("append").parquet(table)
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

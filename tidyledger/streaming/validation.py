@@ -40,22 +40,23 @@ def run_stream_validation(
     source_dir: str,
     checkpoint_dir: str,
     query_name: str,
-    file_glob: str = "sales_records*.parquet",
-    files_per_trigger: int = 1,
+    tables: str = "sales_records*.parquet",
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every newly available raw file as a stream and return the per-day counts.
 
+    ``tables`` names the files under ``source_dir``, or folders of part files.
+    A batch takes all new files unless ``files_per_trigger`` bounds it.
+
     The counts are kept in complete mode (one row per arrival date, rebuilt
     from the checkpointed state after a restart).  After a run that processed
     data they are saved as a snapshot beside the checkpoint; a run that finds
     nothing new returns that snapshot.
     """
-    stream = (
-        spark.readStream.schema(SALES_RECORDS_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source_dir)
-    )
+    reader = spark.readStream.schema(SALES_RECORDS_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(f"{source_dir.rstrip('/')}/{tables}")
     query = (
         daily_failure_counts(stream)
         .writeStream.outputMode("complete")
