@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 _RNG = np.random.default_rng(20240131)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
@@ -43,7 +43,7 @@ def _powers(base: int, bits: int) -> np.ndarray:
 
 
 def _powers_to(base: int, n: int) -> np.ndarray:
-    return _powers(base, max(21, int(n).bit_length()))
+    return _powers(base, max(20, int(n).bit_length()))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
