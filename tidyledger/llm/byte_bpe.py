@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces whose encodings one task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 300_000
 #: Pairs of tokens of which a task remembers whether they fit; beyond it, it starts anew.
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 300_000
 #: Longer pieces are encoded anew in each batch of texts and not remembered.
 REMEMBERED_CHARS = 64
 #: Characters of the texts in a batch; a longer text is a batch by itself.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 2_000_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
