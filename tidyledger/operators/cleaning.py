@@ -160,20 +160,23 @@ def _id_groups(key: str) -> list[Column]:
     return [F.xxhash64(F.col(key)).alias("_id_hash"), F.col(key)]
 
 
+def survivor_lines(std: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """The kept line of each id (NULL ids form one group)."""
+    best = std.groupBy(*_id_groups(key)).agg(F.min(survivor_key()).alias("_best"))
+    return best.select(key, "_best.source_file", "_best.line_no")
+
+
 def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per id (NULL ids form one group): the kept line and its number of copies.
 
     ``std`` is the output of :func:`standardize`; repeated identical lines may
-    be present and count once in ``copies``.
+    be present and count once in ``copies``.  Copies are counted on the id and
+    the line key alone; the wide sort key is reduced to one candidate per id
+    and task before its shuffle.
     """
-    return (
-        std.groupBy(*_id_groups(key))
-        .agg(
-            F.min(survivor_key()).alias("_best"),
-            F.count_distinct(*[F.col(c) for c in LINE_KEY]).alias("copies"),
-        )
-        .select(key, F.col("_best.source_file"), F.col("_best.line_no"), "copies")
-    )
+    copies = std.select(F.col(key).alias("_id"), *LINE_KEY).distinct().groupBy("_id").agg(F.count(F.lit(1)).alias("copies"))
+    kept = survivor_lines(std, key)
+    return kept.join(copies, kept[key].eqNullSafe(copies["_id"])).select(key, "source_file", "line_no", "copies")
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
@@ -195,7 +198,7 @@ def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_ali
     lines = standardize(distinct_lines(raw), rates, country_aliases, category_aliases)
     # Survivors come straight from the raw rows: identical copies cannot change a
     # minimum, so they need no de-duplication, and the two branches share only the scan.
-    survivors = choose_survivors(standardize(raw, rates, country_aliases, category_aliases))
+    survivors = survivor_lines(standardize(raw, rates, country_aliases, category_aliases))
     kept = survivors.select(*LINE_KEY, F.lit(True).alias("_kept"))
     staged = lines.join(kept, on=LINE_KEY, how="left")
     return staged.select(
@@ -227,16 +230,18 @@ def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_ali
     """One standardized, converted row per raw transaction id, from its survivor.
 
     Identical repeated rows need no separate de-duplication: they carry the
-    same key, so the minimum picks one of them.  ``extra`` names further
-    columns of the survivor (raw or standardized) to append.
+    same key, so the minimum picks one of them.  The sort key holds the raw
+    columns, so it alone is shuffled, and the values are standardized for the
+    survivors only.  ``extra`` names further columns of the survivor (raw,
+    standardized, file or line) to append.
     """
-    std = standardize(raw, rates, country_aliases, category_aliases)
-    columns = CLEANED_COLUMNS + [(c, c) for c in extra]
-    payload = F.struct(*[F.col(src).alias(dst) for dst, src in columns])
-    best = std.groupBy(*_id_groups("transaction_id")).agg(
-        F.min(F.struct(survivor_key().alias("k"), payload.alias("v"))).alias("_best")
+    keyed = standardize(raw, rates, country_aliases, category_aliases)
+    best = keyed.groupBy(*_id_groups("transaction_id")).agg(F.min(survivor_key()).alias("_best"))
+    kept = best.select(
+        *[F.col(f"_best.k_raw{i}").alias(name) for i, name in enumerate(RAW_COLUMNS)], *[f"_best.{c}" for c in LINE_KEY]
     )
-    return best.select(*[F.col(f"_best.v.{dst}").alias(dst) for dst, _ in columns])
+    std = standardize(kept, rates, country_aliases, category_aliases)
+    return std.select(*[F.col(src).alias(dst) for dst, src in CLEANED_COLUMNS], *extra)
 
 
 def cleaning_summary(raw: DataFrame, cleaned: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidyledger import rules
 from tidyledger.functions.numbers import div_half_up, pct
-from tidyledger.functions.people import email_is_missing, yes_no
+from tidyledger.functions.people import email_is_missing, segment_of, yes_no
 from tidyledger.functions.text import is_blank, utc_hour
 from tidyledger.operators.ranking import exact_median
 from tidyledger.operators.validation import bad_amount_predicate, outlier_predicate, with_outlier_stats
@@ -220,18 +220,17 @@ def revenue_by_region_month(fact: DataFrame) -> DataFrame:
     return grouped.withColumn("revenue_share_pct", share)
 
 
-def segment_category_mix(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Revenue and buyers of each category within each customer segment.
+def segment_category_mix(cleaned: DataFrame) -> DataFrame:
+    """Buyers, transactions and revenue of each product category within each customer segment.
 
-    The fact is first reduced to one row per (customer, category), so the join
-    with the customer mart never carries a hot customer's rows.
+    Rows are first reduced to one per (customer, category).  A customer's
+    segment follows from the sum of those counts, so no join is needed.
     """
-    per_pair = fact.groupBy("customer_id", "category").agg(
+    per_pair = cleaned.groupBy("customer_id", "category").agg(
         F.count("transaction_id").alias("_tx"), F.sum("amount_usd").alias("_rev")
     )
-    segments = customers.select(F.col("customer_id").alias("_cid"), "customer_segment")
-    joined = per_pair.join(segments, per_pair["customer_id"].eqNullSafe(segments["_cid"]), "left")
-    return joined.groupBy("customer_segment", "category").agg(
+    orders = F.sum("_tx").over(Window.partitionBy("customer_id"))
+    return per_pair.withColumn("_orders", orders).groupBy(segment_of("_orders").alias("customer_segment"), "category").agg(
         F.count("customer_id").alias("customers"),
         F.coalesce(F.sum("_tx"), F.lit(0)).cast("long").alias("transactions"),
         F.sum("_rev").cast(TOTAL).alias("revenue_usd"),
@@ -263,8 +262,8 @@ def revenue_by_currency(survivors: DataFrame) -> DataFrame:
         F.sum("amount_usd").cast(TOTAL).alias("revenue_usd"),
         F.count_if(F.col("amount_numeric").isNull()).alias("unparsed"),
     )
-    total = survivors.agg(F.sum("amount_usd").alias("_total"))
-    out = grouped.crossJoin(F.broadcast(total))
+    # The window holds one row per currency.
+    out = grouped.withColumn("_total", F.sum("revenue_usd").over(Window.partitionBy()))
     return out.select(
         "original_currency", "transactions", "amount_local", "revenue_usd", "unparsed",
         pct("revenue_usd", "_total").try_cast(PCT).alias("usd_share_pct"),

@@ -36,16 +36,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators import cleaning
+from tidyledger.operators.fx import broadcast_if_small
 from tidyledger.session import materialize
 
 KEY = "transaction_id"
 
 
-def keyed_rows(raw_rows: DataFrame) -> DataFrame:
-    """Every raw row as ``(transaction_id, source_file, k, v)``: its survivor sort key and cleaned values."""
+def keyed_rows(raw_rows: DataFrame, *keep: str) -> DataFrame:
+    """Every raw row as ``(transaction_id, k, v)`` and ``keep``: its survivor sort key and cleaned values."""
     std = cleaning.standardize(raw_rows)
     payload = F.struct(*[F.col(src).alias(dst) for dst, src in cleaning.CLEANED_COLUMNS])
-    return std.select(KEY, "source_file", cleaning.survivor_key().alias("k"), payload.alias("v"))
+    return std.select(KEY, *keep, cleaning.survivor_key().alias("k"), payload.alias("v"))
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -129,7 +130,8 @@ def pending_files(raw: DataFrame, applied: DataFrame | None, max_files: int | No
 
 def change_sets(raw: DataFrame, files: DataFrame, target: DataFrame | None) -> DataFrame:
     """Rows each pending file inserts or replaces, as ``(transaction_id, k, v, seq)``."""
-    rows = keyed_rows(raw).join(files, "source_file")
+    # Old files are dropped before any row is parsed or shuffled.
+    rows = keyed_rows(raw.join(broadcast_if_small(files), "source_file"), "seq")
     per_file = rows.groupBy(KEY, "seq").agg(F.min(F.struct("k", "v")).alias("_b"))
     per_file = per_file.select(KEY, "seq", F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
     earlier = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)

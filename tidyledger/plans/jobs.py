@@ -28,16 +28,18 @@ from tidyledger.functions.people import (
     standardize_country,
     yes_no,
 )
-from tidyledger.operators import cleaning, fx, marts, profiling, reports, validation
+from tidyledger.operators import cleaning, fx, marts, profiling, reports, trends, validation
 from tidyledger.plans import incremental, refresh
 from tidyledger.session import fresh_work_path, lasting_path, materialize
 from tidyledger.sources import feed
 from tidyledger.sources.sinks import replace_table
 from tidyledger.sources.tables import LINE_KEY, read_feed_lines, read_fx_rates, read_sales_records
-from tidyledger.streaming.validation import run_stream_validation
+from tidyledger.streaming.validation import COUNT_COLUMNS, daily_failure_counts, run_stream_validation
 
 AS_OF = date(2025, 1, 31)
 PROCESSED_AT = datetime(2025, 1, 31, 0, 0, 0)
+# Demand is fitted on the days from the first to the second date and forecast up to the third.
+FORECAST_DAYS = (date(2024, 1, 1), date(2024, 11, 30), date(2024, 12, 31))
 
 
 # ------------------------------------------------------------ shared inputs
@@ -54,13 +56,18 @@ def cleaned_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.build_cleaned(raw_sales(spark, base_dir))
 
 
-def cleaned_once(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned table checkpointed, for jobs that read it more than once.
+def cleaned_once(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of the cleaned table (all by default) checkpointed, for jobs that read it more than once.
 
     Branches of one plan prune different columns, so Spark cannot reuse the
     survivor aggregation between them; the checkpoint computes it once.
     """
-    return materialize(cleaned_sales(spark, base_dir))
+    cleaned = cleaned_sales(spark, base_dir)
+    return materialize(cleaned.select(*columns) if columns else cleaned)
+
+
+def suite_input(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cleaned_once(spark, base_dir, "transaction_id", "customer_id", "customer_email", "amount_usd", "quantity")
 
 
 def staging_sales(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -239,20 +246,20 @@ def completeness_score(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.check_outliers(cleaned_once(spark, base_dir))
+    return validation.check_outliers(cleaned_once(spark, base_dir, "amount_usd"))
 
 
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = validation.validation_suite(cleaned_once(spark, base_dir))
+    results = validation.validation_suite(suite_input(spark, base_dir))
     return replace_table(results, table_dir(spark, base_dir, "validation_results"))
 
 
 def validation_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_details(validation.validation_suite(cleaned_once(spark, base_dir)))
+    return validation.validation_details(validation.validation_suite(suite_input(spark, base_dir)))
 
 
 def validation_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_score(validation.validation_suite(cleaned_once(spark, base_dir)))
+    return validation.validation_score(validation.validation_suite(suite_input(spark, base_dir)))
 
 
 # ------------------------------------------------------------------- marts
@@ -290,7 +297,7 @@ def executive_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_entities(spark: SparkSession, base_dir: str) -> DataFrame:
-    return marts.top_entities(fact_table(spark, base_dir))
+    return marts.top_entities(cleaned_once(spark, base_dir, "customer_id", "product_sku", "ship_country", "amount_usd"))
 
 
 def quality_improvements(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -300,15 +307,15 @@ def quality_improvements(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------- reports
 def impute_median_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.impute_median(cleaned_once(spark, base_dir))
+    return reports.impute_median(cleaned_once(spark, base_dir, "transaction_id", "amount_usd"))
 
 
 def flag_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.flag_outliers(cleaned_once(spark, base_dir))
+    return reports.flag_outliers(cleaned_once(spark, base_dir, "transaction_id", "amount_usd"))
 
 
 def transaction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.transaction_distribution(cleaned_once(spark, base_dir))
+    return reports.transaction_distribution(cleaned_once(spark, base_dir, "amount_usd", "category", "ship_country"))
 
 
 def repeat_customer_stats(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -347,8 +354,7 @@ def revenue_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def segment_category_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    cleaned = cleaned_once(spark, base_dir)
-    return reports.segment_category_mix(marts.sales_fact(cleaned, PROCESSED_AT), marts.customer_summary(cleaned, AS_OF))
+    return reports.segment_category_mix(cleaned_sales(spark, base_dir))
 
 
 def survivor_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,6 +406,41 @@ def convert_currency_dated(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# ------------------------------------------------------- follow-up reports
+def currency_errors_by_payment_method(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.currency_errors(lines_of(spark, base_dir, "payment_method", "amount", "currency"))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.cohort_retention(cleaned_sales(spark, base_dir))
+
+
+def recover_customer_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    columns = ("transaction_id", "customer_id", "customer_email", "email_was_inferred")
+    return trends.recover_emails(cleaned_once(spark, base_dir, *columns))
+
+
+def exchange_rate_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    survivors = cleaning.build_cleaned(raw_sales(spark, base_dir), extra=("amount_numeric",))
+    return trends.exchange_rate_effect(survivors, read_fx_rates(spark, base_dir))
+
+
+def fx_rate_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = lines_of(spark, base_dir, "amount", "currency", "order_date").select(
+        detect_currency_expr("amount", "currency").alias("currency_detected"),
+        parse_order_date("order_date").alias("order_date_clean"),
+    )
+    return trends.rate_gaps(read_fx_rates(spark, base_dir), lines)
+
+
+def quality_drift_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.drift_alerts(daily_failure_counts(raw_sales(spark, base_dir)), COUNT_COLUMNS)
+
+
+def forecast_regional_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.forecast_demand(fact_table(spark, base_dir), *FORECAST_DAYS)
+
+
 # ------------------------------------------------------- loading and publishing
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse landed feed lines, append accepted rows to a raw table and rejects to a quarantine table.
@@ -438,7 +479,8 @@ def export_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
 def incremental_merge_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every file not applied yet, in arrival order, into the lasting cleaned table and return it."""
     state = lasting_path(spark, base_dir, "incremental")
-    incremental.apply_files(raw_sales(spark, base_dir), state)
+    if incremental.apply_files(raw_sales(spark, base_dir), state):
+        incremental.compact(spark, state)
     return incremental.upserted_table(spark, state)
 
 
