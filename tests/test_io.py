@@ -131,6 +131,24 @@ def test_read_raw_csv_files(spark):
     assert rows[("b.csv", 2)].customer_email is None and rows[("b.csv", 2)].category is None
 
 
+def test_line_numbers_are_exact_in_files_read_in_splits(spark, tmp_path):
+    from tidyledger.sources.feed import read_csv_lines
+
+    # Made-up lines of uneven length; some are empty, and one file lacks the final line break.
+    texts = {f"{name}.csv": [f"{name}{i}" * (i * seed % 7) for i in range(300)] + ["end"] for name, seed in (("a", 3), ("b", 5))}
+    for name, end in (("a.csv", "\n"), ("b.csv", "")):
+        (tmp_path / name).write_text("\n".join(texts[name]) + end, encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = read_csv_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 4
+        found = {(os.path.basename(r.source_file), r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == {(name, i + 1): line for name, some in texts.items() for i, line in enumerate(some)}
+
+
 def test_reject_reasons_cover_exactly_the_quarantined_lines(spark, medium_dir):
     from tidyledger.sources.feed import rejects_by_reason
 

@@ -9,7 +9,7 @@ shifted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -124,27 +124,23 @@ def ingest_feed(parsed: DataFrame, raw_table: str, quarantine_table: str) -> Non
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Landed CSV files as one row per text line: source_file, line_no (from 1), line, received_at.
 
-    Each file is read whole and split into numbered lines inside its task,
-    so line numbers are exact; a delivered file must fit in one task's
-    memory.  ``received_at`` is the file's modification time.
+    Large files are read in splits by many tasks.  A line's number is its place
+    in its split plus the lines of the splits before it, so it is exact; for
+    that, the lines are counted in a scan of their own.  ``source_file`` is the
+    file's URI and ``received_at`` its modification time.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(
-            F.col("path").alias("source_file"),
-            F.col("modificationTime").alias("received_at"),
-            F.decode(F.col("content"), "UTF-8").alias("_text"),
-        )
+    lines = spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("_place"),  # consecutive within a split
     )
-    split = files.select("source_file", "received_at", F.split(F.col("_text"), "\n", -1).alias("_lines"))
-    lines = split.select(
-        "source_file", "received_at", F.size("_lines").alias("_n"), F.posexplode("_lines").alias("_pos", "line")
-    )
-    # A final line break ends the last line; it does not start an empty one.
-    trailing = (F.col("_pos") == F.col("_n") - 1) & (F.col("line") == "")
-    return lines.where(~trailing).select(
-        "source_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line", "received_at"
+    splits = lines.groupBy("source_file", "_split").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("source_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_earlier", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return lines.join(splits, ["source_file", "_split"]).select(
+        "source_file", (F.col("_earlier") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line", "received_at"
     )
 
 
