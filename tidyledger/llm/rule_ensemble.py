@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -19,11 +20,16 @@ Condition = tuple[str, str, float]
 Rule = tuple[Condition, ...]
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text by name; null is an empty text."""
+def text_parts(text: Column) -> Column:
+    """What the statistics of a text are taken from; null is an empty text."""
     text = F.coalesce(text, F.lit(""))
+    return F.struct(text.alias("text"), F.split(text, r"[ \t-\r]+").alias("words"))
+
+
+def text_statistics(parts: Column) -> dict[str, Column]:
+    """Statistics of a whole text by name, from its :func:`text_parts`."""
+    text, words = parts.getField("text"), parts.getField("words")
     chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, r"[ \t-\r]+")
 
     def share(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / chars
@@ -58,8 +64,9 @@ def tree_rules(description: str, names: list[str]) -> list[Rule]:
     return list(rules)
 
 
-def rule_column(rule: Rule) -> Column:
-    return reduce(Column.__and__, [F.col(n) <= v if sign == "<=" else F.col(n) > v for n, sign, v in rule])
+def rule_column(rule: Rule, statistic: Callable[[str], Column] = F.col) -> Column:
+    """Whether all conditions of a rule hold; ``statistic`` gives the column of a name."""
+    return reduce(Column.__and__, [statistic(n) <= v if sign == "<=" else statistic(n) > v for n, sign, v in rule])
 
 
 def fit_rules(
@@ -71,7 +78,7 @@ def fit_rules(
     count.  With one class only, there are no rules and the score is that class;
     without any row it is one half.
     """
-    statistics = text_statistics(F.col(text))
+    statistics = text_statistics(text_parts(F.col(text)))
     names = list(statistics)
     rows = labelled.where(F.col(label).isin(0, 1)).select(
         F.col(label).cast("double").alias("label"), *[c.alias(n) for n, c in statistics.items()])
@@ -90,14 +97,23 @@ def fit_rules(
 
 
 def score_texts(documents: DataFrame, text: str, intercept: float, weights: dict[Rule, float], score: str) -> DataFrame:
-    """``documents`` with ``score``, the probability of label 1: a logistic sum over the rules that hold."""
-    prefix = f"_{score}_"
-    columns = {prefix + name: c for name, c in text_statistics(F.col(text)).items()}
-    total = F.lit(float(intercept))
-    for rule, weight in weights.items():
-        named = tuple((prefix + n, sign, v) for n, sign, v in rule)
-        total = total + F.when(rule_column(named), float(weight)).otherwise(0.0)
-    return documents.withColumns(columns).withColumn(score, 1 / (1 + F.exp(-total))).drop(*columns)
+    """``documents`` with ``score``, the probability of label 1: a logistic sum over the rules that hold.
+
+    Parts, statistics and score pass through a one-element array.  As plain
+    columns, a filter on the score would compute them anew for every condition.
+    """
+
+    def statistics(parts: Column) -> Column:
+        return F.struct(*[c.alias(name) for name, c in text_statistics(parts).items()])
+
+    def probability(held: Column) -> Column:
+        total = F.lit(float(intercept))
+        for rule, weight in weights.items():
+            total = total + F.when(rule_column(rule, held.getField), float(weight)).otherwise(0.0)
+        return 1 / (1 + F.exp(-total))
+
+    passed = F.transform(F.array(text_parts(F.col(text))), statistics)
+    return documents.withColumn(score, F.transform(passed, probability)[0])
 
 
 def labelled_sample(
