@@ -176,6 +176,23 @@ def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, [10, 13, 14, 15, 17, 1, 2, 3, 4, 5, None]))
 
 
+def test_many_different_near_copies_share_a_class_however_rows_are_split(spark):
+    original, rng = words(20, 200), random.Random(21)
+    texts = [" ".join(original)]
+    for i in range(150):
+        copy = list(original)
+        for at in rng.sample(range(5, 190, 6), 4):  # 4 of 200 words differ, so the similarity to the original is 0.81 or more
+            copy[at] = f"edit{i}x{at}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(words(1000 + i, 200)) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, "s", 0, "") for i, t in enumerate(texts)], DOCS)
+    keyed = docs.select("text", F.xxhash64("text").alias("text_key"))
+    one, many = (minhash_dedup.inverse_frequencies(keyed.repartition(n), "text", "text_key") for n in (1, 7))
+    assert (one == many).all() and one.min() < 1
+    groups = {r["doc_id"]: r["group_id"] for r in minhash_dedup.near_duplicates(docs).collect()}
+    assert groups == {i: 0 if i <= 150 else i for i in range(len(texts))}
+
+
 def test_article_text_is_parted_from_its_surroundings():
     page = """<html><head><title>t</title></head><body class="has-sidebar"><header><a href="/">Home</a></header>
     <nav><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></nav><main><article><h1>A &amp; B</h1>

@@ -3,11 +3,12 @@
 1. Document frequencies of hashed shingles give each shingle an IDF weight.
 2. Improved consistent weighted sampling draws a fixed number of shingles per
    text: two texts draw the same one with a probability equal to their weighted
-   Jaccard similarity.  Bands of draws send similar texts to common buckets.
+   Jaccard similarity.  As many plain draws do so for the similarity without
+   weights.  Bands of draws send similar texts to common buckets.
 3. Texts of a bucket whose draws agree often enough are candidates; connected
    candidates form a loose group.
-4. Inside a loose group the weighted Jaccard similarity is computed from the
-   whole texts.  Connected pairs at the threshold or above are one class.
+4. Inside a loose group both Jaccard similarities are computed from the whole
+   texts.  Pairs at the threshold or above by either are connected to classes.
 
 Exact copies count as one text until the end.  No step lists all pairs of a
 group: tasks join texts into sets and return one link per text.
@@ -27,7 +28,7 @@ from tidyledger.llm.components import connected_components, group_bounds, in_blo
 from tidyledger.session import materialize
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: 16 bands of 4 draws miss a pair of similarity 0.8 with a probability of 0.0002.
+#: 16 bands of 4 draws miss a pair of similarity 0.8 with a probability of 0.0002.  Weighted and plain draws have as many each.
 BANDS, BAND_DRAWS = 16, 4
 DRAWS = BANDS * BAND_DRAWS
 #: Share of equal draws that makes a candidate; at similarity 0.8 it lies five standard deviations low.
@@ -59,44 +60,70 @@ def _frequency_bucket(hashed: np.ndarray) -> np.ndarray:
     return (hashed >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def inverse_frequencies(documents: DataFrame, text: str) -> np.ndarray:
+def _least_shingles(hashed: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts with a shingle, and the smallest shingle hash of each."""
+    if not len(hashed):
+        return owner, np.empty(0, np.int64)
+    starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+    return owner[starts], np.minimum.reduceat(hashed, starts).view(np.int64)
+
+
+def inverse_frequencies(documents: DataFrame, text: str, text_key: str) -> np.ndarray:
     """IDF by shingle bucket, scaled to 1 for rare shingles and at least 1/16.
 
-    All texts are counted by the shingle buckets they hold.  What hashing adds to
-    a bucket stays under the share of documents up to which a shingle is rare,
-    at any input size.  Texts with an equal smallest shingle hash are likely
-    copies, and one of them speaks for the others of its task: passages that
-    different texts share lose weight, while a text that was copied often doesn't.
+    Texts with an equal smallest shingle hash are likely copies, and the one of
+    the smallest ``text_key`` counts for all of them: passages that different
+    texts share lose weight, while a text that was copied often loses little.
+    What hashing adds to a bucket stays under the share of documents up to which
+    a shingle is rare, at any input size.
+
+    A first pass over the texts finds the buckets that can be common, as it
+    counts all copies and repeats.  Only those are then counted text by text, so
+    little more than one number per text is shuffled.
     """
     size = 1 << FREQUENCY_BITS
 
-    def count(batches):
-        counts, n, seen = np.zeros(size, np.int64), 0, set()
+    def occurrences(batches):
+        counts = np.zeros(size, np.int64)
         for batch in batches:
             for texts in split_texts(batch.column(0)):
-                hashed, owner, _ = _weighted_shingles(texts)
-                if not len(hashed):
-                    continue
-                starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-                new = np.zeros(texts.n, bool)
-                for i, least in zip(owner[starts], np.minimum.reduceat(hashed, starts).tolist()):
-                    if least not in seen:
-                        seen.add(least)
-                        new[i] = True
-                n += int(new.sum())
-                # a text counts once per bucket
-                held = np.unique((owner[new[owner]] << FREQUENCY_BITS) | _frequency_bucket(hashed[new[owner]]))
-                counts += np.bincount(held & (size - 1), minlength=size)
+                hashed, owner = shingles(texts, SHINGLE_WORDS)
+                counts += np.bincount(_frequency_bucket(hashed), minlength=size)
+                least = np.unique(_least_shingles(hashed, owner)[1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.ones(len(least), bool)), pa.array(least), pa.array(np.ones(len(least), np.int64))], ["is_text", "value", "n"])
         used = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], n))], ["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(used), bool)), pa.array(used), pa.array(counts[used])], ["is_text", "value", "n"])
 
-    counted = documents.select(text).mapInArrow(count, "bucket long, n long")
-    summed = materialize(counted.groupBy("bucket").agg(F.sum("n").alias("n")))
-    total = summed.where("bucket = -1").select("n")
-    # Only common buckets differ from 1: texts of average length over the rare share bound their number.
-    common = summed.crossJoin(F.broadcast(total.withColumnRenamed("n", "total"))).where(F.col("n") > RARE_SHARE * F.col("total"))
+    found = documents.select(text).mapInArrow(occurrences, "is_text boolean, value long, n long")
+    found = materialize(found.groupBy("is_text", "value").agg(F.sum("n").alias("n")))
+    total = found.where("is_text").count()
+    possible = np.zeros(size, bool)
+    possible[[r["value"] for r in found.where(~F.col("is_text") & (F.col("n") > RARE_SHARE * total)).select("value").collect()]] = True
     out = np.ones(size)
-    for bucket, n, total in common.where("bucket >= 0").collect():
+    if not possible.any():
+        return out
+
+    def held(batches):
+        for batch in batches:
+            first = 0
+            for texts in split_texts(batch.column(0)):
+                hashed, owner = shingles(texts, SHINGLE_WORDS)
+                own, least = _least_shingles(hashed, owner)
+                bucket = _frequency_bucket(hashed)
+                common = possible[bucket]
+                # a text counts once per bucket
+                once = np.unique((owner[common] << FREQUENCY_BITS) | bucket[common])
+                bounds = np.append(np.searchsorted(once >> FREQUENCY_BITS, own), len(once)).astype(np.int32)
+                buckets = pa.ListArray.from_arrays(pa.array(bounds), pa.array((once & (size - 1)).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(least), batch.column(1).take(pa.array(own + first)), buckets], ["least", "text_key", "buckets"])
+                first += texts.n
+
+    texts = documents.select(text, text_key).mapInArrow(held, "least long, text_key long, buckets array<int>")
+    chosen = texts.groupBy("least").agg(F.min(F.struct("text_key", "buckets")).alias("one"))
+    counts = chosen.select(F.explode("one.buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    for bucket, n in counts.where(F.col("n") > RARE_SHARE * total).collect():
         out[bucket] = max(1 / 16, np.log(total / n) / -np.log(RARE_SHARE))
     return out
 
@@ -126,35 +153,36 @@ def _weight_classes(hashed: np.ndarray, times: np.ndarray, idf: np.ndarray) -> n
 
 
 def _samples(texts: Texts, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts with a shingle, and for each of them all draws."""
+    """Texts with a shingle, and for each of them all draws: the weighted ones, then the plain ones."""
     hashed, owner, times = _weighted_shingles(texts)
     if not len(hashed):
-        return owner, np.empty((0, DRAWS), np.uint64)
+        return owner, np.empty((0, 2 * DRAWS), np.uint64)
     starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
     table, row = _sampling_table(), (_weight_classes(hashed, times, idf) - _LOWEST) << _ENTRY_BITS
     factors = np.random.default_rng(11).integers(1, 2**63, DRAWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    out = np.empty((len(starts), DRAWS), np.uint64)
+    out = np.empty((len(starts), 2 * DRAWS), np.uint64)
     for k, factor in enumerate(factors):
         drawn = hashed * factor
         entry = (drawn >> np.uint64(64 - _ENTRY_BITS)).astype(np.int64)
         entry += row
         value = table[entry].astype(np.uint64) << np.uint64(32)
         out[:, k] = np.minimum.reduceat(value | (drawn & np.uint64(0xFFFFFFFF)), starts)
+        out[:, DRAWS + k] = np.minimum.reduceat(drawn, starts)
     return owner[starts], out
 
 
 def _sketch(text: Column, idf: np.ndarray) -> Column:
-    """Band hashes, and one byte of each draw; null for a text without words."""
+    """Band hashes, and one byte of each draw, the weighted half before the plain one; null for a text without words."""
 
     @F.arrow_udf("struct<bands:array<bigint>,draws:binary>")
     def sketch(column: pa.Array) -> pa.Array:
         out = []
         for texts in split_texts(column):
             own, draws = _samples(texts, idf)
-            bands = np.zeros((len(own), BANDS), np.uint64)
+            bands = np.zeros((len(own), 2 * BANDS), np.uint64)
             for k in range(BAND_DRAWS):
                 bands = mix(bands + draws[:, k::BAND_DRAWS])
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+            bands = mix(bands + np.arange(2 * BANDS, dtype=np.uint64)).view(np.int64)
             bytes_ = (mix(draws) & np.uint64(255)).astype(np.uint8)
             rows = [None] * texts.n
             for i, b, d in zip(own.tolist(), bands, bytes_):
@@ -189,15 +217,15 @@ def _candidate_links(batches):
 
 
 def _similar_sets(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """Sets of texts connected by pairs at the threshold; every pair of different sets was compared.
+    """Sets of texts connected by pairs at the threshold, with or without weights; every pair of different sets was compared.
 
     Texts whose shingles are commonest in the group come first, as the original
     of many copies joins them all at once.
     """
     parent = np.arange(n)
     distinct, code, count = np.unique(shingle, return_inverse=True, return_counts=True)
-    total = np.bincount(owner, weights=weight, minlength=n)
-    typical = np.bincount(owner, weights=count[code], minlength=n) / np.maximum(np.bincount(owner, minlength=n), 1)
+    total, size = np.bincount(owner, weights=weight, minlength=n), np.bincount(owner, minlength=n)
+    typical = np.bincount(owner, weights=count[code], minlength=n) / np.maximum(size, 1)
     starts = np.searchsorted(owner, np.arange(n + 1))
     own = np.zeros(len(distinct))
     done = np.zeros(n, bool)
@@ -210,9 +238,13 @@ def _similar_sets(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n:
             continue
         mine = slice(starts[i], starts[i + 1])
         own[code[mine]] = weight[mine]
-        shared = np.bincount(owner, weights=np.minimum(weight, own[code]), minlength=n)
+        theirs = own[code]
+        shared = np.bincount(owner, weights=np.minimum(weight, theirs), minlength=n)
+        both = np.bincount(owner[theirs > 0], minlength=n)
         own[code[mine]] = 0
-        near = np.flatnonzero(open_ & (shared >= SIMILARITY * (total + total[i] - shared) - 1e-9))
+        similar = shared >= SIMILARITY * (total + total[i] - shared) - 1e-9
+        similar |= both >= SIMILARITY * (size + size[i] - both) - 1e-9
+        near = np.flatnonzero(open_ & similar)
         parent = local_roots(parent, near, np.full(len(near), i))
     return parent
 
@@ -240,24 +272,27 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Columns: ``doc_id``; ``row_key``, a hash of id and text; ``group_id``, the
     smallest id of the class; ``kept``, true for the class's document of that id.
-    Classes are connected by pairs of texts with a weighted Jaccard similarity
-    of :data:`SIMILARITY` or more over five-word shingles; a shorter text is one
-    shingle.  Texts without words, null among them, resemble nothing and are
+    Classes are connected by pairs of texts with a Jaccard similarity of
+    :data:`SIMILARITY` or more over five-word shingles, weighted or plain; a
+    shorter text is one shingle.  Texts without words, null among them, resemble nothing and are
     kept.  A row with a null id can join a class and is kept only if no row of
     it has an id.  Other columns are ignored.
     """
     has_words = F.col(text).rlike(r"[^ \t-\r]")
     rows = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                             F.when(has_words, F.xxhash64(text)).alias("text_key"))
-    idf = inverse_frequencies(rows, "text")
+    idf = inverse_frequencies(rows, "text", "text_key")
     sketched = rows.select("doc_id", "text_key", F.length("text").alias("chars"), _sketch(F.col("text"), idf).alias("s"))
     sketched = materialize(sketched.select("doc_id", "text_key", "chars", "s.bands", "s.draws"))
 
     texts = sketched.where("text_key is not null").dropDuplicates(["text_key"])
     texts = materialize(texts.select("text_key", "doc_id", "chars", "bands", "draws"))
-    placed = texts.select("text_key", F.explode("bands").alias("band"))
+    placed = texts.select("text_key", F.posexplode("bands").alias("place", "band"))
     full = placed.groupBy("band").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     meeting = placed.join(full, "band").join(texts.select("text_key", "draws"), "text_key")
+    # a bucket holds bands of one kind, whose half of the draws is compared
+    half = F.when(F.col("place") < BANDS, F.substring("draws", 1, DRAWS)).otherwise(F.substring("draws", DRAWS + 1, DRAWS))
+    meeting = meeting.withColumn("draws", half)
     meeting = in_blocks(meeting, "band", F.ceil(F.col("texts") / BLOCK_TEXTS), "text_key").select("band", "pair", "text_key", "draws")
     loose = connected_components(meeting.mapInArrow(_candidate_links, "a long, b long"), "a", "b")
 
