@@ -234,6 +234,25 @@ def test_licence_phrases_and_expressions(spark):
     assert found[5]["labels"] == ["cc-by-nc"] and found[5]["last_word"] == 0
 
 
+@pytest.mark.parametrize("text, labels, n_base, score", [
+    ("This work is licensed under the GNU General Public License, version 3.", ["gpl-3.0"], 0, 0.5),
+    ("under the terms of the GNU Lesser General Public License v2.1", ["lgpl-2.1"], 0, 0.5),
+    ("GNU Affero General Public License as published by the Free Software Foundation, either version 3", ["agpl-3.0"], 0, 0.5),
+    ("BSD 3-Clause License, and Mozilla Public License 2.0", ["bsd-3-clause", "mpl-2.0"], 0, 0.75),
+    ("Licensed under CC BY-SA 4.0.", ["cc-by-sa"], 0, 0.5),
+    ("Licensed under CC BY-NC 4.0.", ["cc-by-nc"], 1, 0.5),
+    ("Released under the MIT License.", ["mit"], 1, 0.5),
+    ("SPDX-License-Identifier: MIT OR CC-BY-SA-4.0", ["cc-by-sa", "mit"], 0, 1.0),
+    ("a general public meeting", [], 0, 0.0),
+])
+def test_notices_of_other_licences_give_labels_and_score(text, labels, n_base, score):
+    normal = f" {' '.join(licenses._WORD.findall(text.lower()))} "
+    found = licenses.scan_text(normal, text, tuple(licenses.NOTICE_PHRASES.items()), tuple(licenses.OTHER_PHRASES.items()),
+                               frozenset({"mit", "apache-2"}))
+    assert (found["labels"], found["n_base"], found["score"]) == (labels, n_base, score)
+    assert found["usable"] == (None if not labels else "mit" in labels)
+
+
 def test_quality_counts_equal_a_plain_count(spark, odd_docs):
     rng = random.Random(6)
     texts = ["".join(rng.choices(["a", "b", "é", "#", "|", " ", " ", "\n", "\t"], k=rng.randrange(200))) for _ in range(200)] + [None, ""]
