@@ -205,6 +205,15 @@ def test_article_text_is_parted_from_its_surroundings():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("start", [
+    "<html><head><title>t</title><style>p {}</style><body>", "<head><title>t</title></head><body><svg/>",
+    '<body><svg class="a>b" />', "<body><svg><text>drawn</text></svg>",
+])
+def test_text_after_an_open_head_or_a_closed_drawing_stays(start):
+    text = "A paragraph of the article with more than a few words in it."
+    assert html_text.main_text(f"{start}<article><p>{text}</p></article>") == text
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):

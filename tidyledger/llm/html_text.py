@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|head|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    | <svg\b(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>
+    | <(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     | </?[a-z][^>]*(?:>|\Z)
     | <[!?][^>]*>""",
