@@ -214,6 +214,15 @@ def test_text_after_an_open_head_or_a_closed_drawing_stays(start):
     assert html_text.main_text(f"{start}<article><p>{text}</p></article>") == text
 
 
+@pytest.mark.parametrize("start", ['<body class="no-sidebar">', '<body><div class="has-sidebar">', '<body><div id="page-with-menu"><div>'])
+def test_layout_names_on_wrappers_do_not_hide_the_text(start):
+    text = "A paragraph of the article with more than a few words in it, and then some more words."
+    page = f'{start}<div class="sidebar"><p>Short note</p></div><div><p>{text}</p><p>{text}</p></div><div id="comments">{text * 9}</div>'
+    expected = f"{text}\n{text}"
+    assert html_text.main_text(page.replace(text * 9, "I liked it")) == expected
+    assert html_text.main_text(f'<body><div><p>{text}</p><p>{text}</p></div><div id="comments"><p>{text * 9}</p></div>') == expected
+
+
 def test_minimum_cut_equals_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(60):

@@ -34,6 +34,8 @@ _OUTSIDE_NAMES = frozenset(
     "promo promoted related reply replies respond share sharing sidebar signup skyscraper social sponsor sponsored "
     "subscribe subscription toolbar widget".split()
 )
+#: Those of them that never name a page's layout, however much text they hold.
+_THREAD_NAMES = frozenset("comment comments disqus replies reply respond".split())
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -50,26 +52,28 @@ SIBLING_WEIGHT = 12
 class _Element:
     """An open element: its parent, and what its own markup says for and against article text."""
 
-    __slots__ = ("tag", "parent", "depth", "outside", "article", "last_block")
+    __slots__ = ("tag", "parent", "depth", "outside", "named", "article", "last_block")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str):
         self.tag, self.parent, self.last_block = tag, parent, None
         self.depth = parent.depth + 1 if parent else 0
-        self.article, self.outside = tag in ("article", "main"), tag in _OUTSIDE_TAGS
+        self.article, self.outside, self.named = tag in ("article", "main"), tag in _OUTSIDE_TAGS, False
         for kind, *values in _NAMES.findall(attributes) if attributes else ():
             value = "".join(values)
             if kind.lower() == "role":
                 self.outside |= value.lower() in _OUTSIDE_ROLES
                 self.article |= value.lower() in ("main", "article")
-            else:
-                self.outside |= any(w.lower() in _OUTSIDE_NAMES for w in _NAME_WORDS.findall(value))
+            elif tag not in ("html", "body"):  # names there tell of the page's layout
+                words = {w.lower() for w in _NAME_WORDS.findall(value)}
+                self.outside |= not words.isdisjoint(_THREAD_NAMES)
+                self.named |= not words.isdisjoint(_OUTSIDE_NAMES)
 
     def costs(self) -> tuple[int, int]:
         """Cost of calling text in here content, and of calling it boilerplate."""
         outside = header = article = False
         at = self
         while at:
-            outside |= at.outside
+            outside |= at.outside or at.named
             header |= at.tag == "header"
             article |= at.article
             at = at.parent
@@ -131,12 +135,29 @@ def blocks_of(html: str) -> list[tuple[str, int, _Element]]:
                 if at.article and not article_seen:  # what wraps the article says nothing against it
                     article_seen, up = True, at.parent
                     while up:
-                        up.outside, up = False, up.parent
+                        up.outside, up.named, up = False, False, up.parent
     add(html[position:])
     finish()
+    if not article_seen:
+        _clear_wrappers(blocks)
     return blocks
 
 
+def _clear_wrappers(blocks: list[tuple[str, int, _Element]]) -> None:
+    """Ignore the names of elements that hold most of the text outside links, such as a wrapper "has-sidebar"."""
+    held: dict[_Element, int] = {}
+    total = 0
+    for text, linked, at in blocks:
+        own = max(0, len(text) - linked)
+        total += own
+        while at:
+            held[at] = held.get(at, 0) + own
+            at = at.parent
+    for element, own in held.items():
+        if 2 * own > total:
+            element.named = False
+
+
 def content_side(surplus: list[int], edges: list[dict[int, int]]) -> set[int]:
     """Nodes on the source side of a minimum cut.
 
