@@ -161,6 +161,14 @@ def test_vector_links_equal_brute_force(spark):
         assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(500, 504)) and not found[None]["kept"]
 
 
+def test_no_vector_link_is_missed_by_default(spark):
+    vectors = np.random.default_rng(2).normal(size=(400, 4))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    embeddings = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(embeddings).collect()}
+    assert [found[i] for i in range(400)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
 def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs):
     original = words(7, 300)
     texts = {10: " ".join(original), 11: " ".join(original[:297]), 12: " ".join([*original[:150], "new", *original[150:]]),

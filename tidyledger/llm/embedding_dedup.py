@@ -16,8 +16,8 @@ SIMILARITY = 0.9
 #: Vectors that the cells are fitted on, and the most cells; every vector is assigned.
 SAMPLE_VECTORS, MOST_CELLS = 20_000, 2048
 #: Share of the greatest possible distance to a border at which a vector also visits the next cell.
-#: At 1 no pair is missed; at 0.4 a pair of just the least similarity is missed about once in a thousand.
-REACH = 0.4
+#: At 1 no pair is missed; less compares fewer cells and misses pairs near the least similarity.
+REACH = 1.0
 #: Rows of a cell in one block, and rows multiplied at once.
 BLOCK_ROWS, STRIP_ROWS = 4096, 512
 
