@@ -295,6 +295,12 @@ def test_quality_counts_equal_a_plain_count(spark, odd_docs):
     assert odd_docs.select(ngram_rules.quality_rules(F.col("text"), ratios)).count() == 8
 
 
+def test_ratios_count_all_trusted_texts(spark):
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), F.sha2(F.col("id").cast("string"), 256)).alias("text"))
+    judged = ngram_rules.with_quality_rules(docs, docs, docs.select("doc_id", F.lit(1).alias("quality")))
+    assert judged.where("rules.log_ratio <> 0").count() == 0  # all texts are trusted, so both distributions are equal
+
+
 def test_filters_agree_with_held_out_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     docs, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))

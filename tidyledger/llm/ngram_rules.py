@@ -18,8 +18,6 @@ NGRAM_BYTES = 4
 LEAST_RATIO = -0.7
 #: Fewest words, largest share of words in repeated five-word windows.
 FEWEST_WORDS, MOST_REPEATED = 10, 0.2
-#: Most trusted texts that the target is counted on.
-MOST_TRUSTED = 20_000
 SYMBOLS = b"#*$%&|<>"
 
 RULES_TYPE = (
@@ -155,15 +153,13 @@ def quality_rules(text: Column, log_ratios: np.ndarray, least_ratio: float = LEA
 
 def with_quality_rules(
     documents: DataFrame, corpus: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-    most_trusted: int = MOST_TRUSTED,
 ) -> DataFrame:
     """``documents`` with ``rules``, the struct of :func:`quality_rules`.
 
-    The ratios compare all texts of ``corpus`` with its trusted ones: those that
-    ``labels`` marks with ``quality`` 1, at most ``most_trusted`` by a hash of the id.
+    The ratios compare all texts of ``corpus`` with its trusted ones: all those
+    that ``labels`` marks with ``quality`` 1.
     """
     trusted = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_trusted")).distinct()
-    trusted = trusted.orderBy(F.xxhash64("_trusted"), "_trusted").limit(most_trusted)
-    marked = corpus.select(doc_id, text).join(F.broadcast(trusted), F.col(doc_id) == F.col("_trusted"), "left")
+    marked = corpus.select(doc_id, text).join(trusted, F.col(doc_id) == F.col("_trusted"), "left")
     ratios = ngram_log_ratios(marked, F.col(text), F.col("_trusted").isNotNull())
     return documents.withColumn("rules", quality_rules(F.col(text), ratios))
