@@ -157,9 +157,10 @@ def with_quality_rules(
     """``documents`` with ``rules``, the struct of :func:`quality_rules`.
 
     The ratios compare all texts of ``corpus`` with its trusted ones: all those
-    that ``labels`` marks with ``quality`` 1.
+    that ``labels`` marks with ``quality`` 1.  The texts are joined with the
+    labels by a shuffle whatever their number, so cost grows in proportion.
     """
     trusted = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_trusted")).distinct()
-    marked = corpus.select(doc_id, text).join(trusted, F.col(doc_id) == F.col("_trusted"), "left")
+    marked = corpus.select(doc_id, text).join(trusted.hint("merge"), F.col(doc_id) == F.col("_trusted"), "left")
     ratios = ngram_log_ratios(marked, F.col(text), F.col("_trusted").isNotNull())
     return documents.withColumn("rules", quality_rules(F.col(text), ratios))

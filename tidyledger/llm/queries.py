@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidyledger.llm import (
     byte_bpe,
+    centroids,
     embedding_dedup,
     html_text,
     licenses,
     minhash_dedup,
     mixing,
     ngram_rules,
+    packing,
     rule_ensemble,
     trie_counts,
     warc,
@@ -106,3 +108,17 @@ def judge_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents")
     judged = ngram_rules.with_quality_rules(documents, documents, _table(spark, base_dir, "labels"))
     return judged.select("doc_id", "rules.*")
+
+
+def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    pieces = packing.pack_documents(_table(spark, base_dir, "documents"), ranks_path())
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def cluster_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding by exact k-means, its distance, and the clusters' figures."""
+    return centroids.cluster_vectors(_table(spark, base_dir, "embeddings"))
