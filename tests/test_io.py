@@ -16,6 +16,7 @@ from tidyledger.plans import incremental, jobs
 from tidyledger.session import lasting_path
 from tidyledger.sources.feed import load_accounting, parse_feed_lines
 from tidyledger.sources.sinks import export_csv, read_csv_export, read_published, replace_table
+from tidyledger.sources.table_set import TableSet
 from tidyledger.sources.tables import RAW_COLUMNS, read_feed_lines, read_sales_records
 from tidyledger.streaming.validation import daily_failure_counts, run_stream_validation
 
@@ -87,7 +88,8 @@ def test_incremental_compaction_keeps_the_table(spark, small_dir):
     raw = read_sales_records(spark, small_dir)
     state = tempfile.mkdtemp(prefix="upsert-compact-")
     incremental.apply_files(raw, state, max_files=3)
-    assert incremental.compact(spark, state) == 3
+    incremental.apply_files(raw, state, max_files=1)
+    incremental.merge_parts(TableSet(spark, state))
     incremental.apply_files(raw, state)
     target = incremental.upserted_table(spark, state)
     expected = cleaning.build_cleaned(raw)
@@ -96,11 +98,11 @@ def test_incremental_compaction_keeps_the_table(spark, small_dir):
 
 def test_stream_equals_batch(spark, small_dir):
     checkpoint = tempfile.mkdtemp(prefix="stream-")
-    streamed = run_stream_validation(spark, small_dir, checkpoint, "stream_check")
+    streamed = run_stream_validation(spark, small_dir, checkpoint)
     batch = daily_failure_counts(read_sales_records(spark, small_dir))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     # A restart from the same checkpoint finds nothing new and keeps the same result.
-    again = run_stream_validation(spark, small_dir, checkpoint, "stream_check_again")
+    again = run_stream_validation(spark, small_dir, checkpoint)
     assert again.exceptAll(batch).count() == 0 and batch.exceptAll(again).count() == 0
 
 

@@ -160,26 +160,31 @@ SUITE = [
 ]
 
 
-def validation_suite(df: DataFrame) -> DataFrame:
-    """Five PASSED/FAILED verdicts with symbols, in test order."""
-    row_checks = df.agg(
-        F.count_if(not_null_predicate(["transaction_id", "customer_id", "customer_email"])).alias("_i1"),
-        F.count_if(F.coalesce(~matches_email_shape("customer_email"), F.lit(False))).alias("_i3"),
-        F.count_if(F.coalesce(bad_amount_predicate(), F.lit(False))).alias("_i4"),
-        F.count_if(F.coalesce(bad_quantity_predicate(), F.lit(False))).alias("_i5"),
-    )
-    both = row_checks.crossJoin(repeated_keys(df, "transaction_id").withColumnRenamed("_issues", "_i2"))
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(F.lit(i + 1).alias("test_order"), F.lit(name).alias("test_name"), F.col(f"_i{i + 1}").alias("issue_count"))
-                for i, name in enumerate(SUITE)
-            ]
-        )
-    )
-    out = both.select(rows)
+def suite_issues(prefix: str = "") -> list[Column]:
+    """Per check of the suite, whether a row is an issue by itself; repeated ids are not found that way.
+
+    ``prefix`` names the struct that holds the columns of the cleaned table, such as ``v.``.
+    """
+    ids = [f"{prefix}{c}" for c in ("transaction_id", "customer_id", "customer_email")]
+    found = [
+        not_null_predicate(ids),
+        F.lit(False),
+        ~matches_email_shape(f"{prefix}customer_email"),
+        bad_amount_predicate(f"{prefix}amount_usd"),
+        bad_quantity_predicate(f"{prefix}quantity"),
+    ]
+    return [F.coalesce(c, F.lit(False)) for c in found]
+
+
+def suite_verdicts(counts: DataFrame, *keep: str) -> DataFrame:
+    """Verdicts with symbols from rows that hold the checks' issue counts as ``_i1``, ``_i2`` and so on."""
+    checks = [
+        F.struct(F.lit(i + 1).alias("test_order"), F.lit(name).alias("test_name"), F.col(f"_i{i + 1}").alias("issue_count"))
+        for i, name in enumerate(SUITE)
+    ]
     passed = F.col("issue_count") == 0
-    return out.select(
+    return counts.select(*keep, F.inline(F.array(*checks))).select(
+        *keep,
         "test_order",
         "test_name",
         F.when(passed, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("status"),
@@ -188,6 +193,13 @@ def validation_suite(df: DataFrame) -> DataFrame:
     )
 
 
+def validation_suite(df: DataFrame) -> DataFrame:
+    """Five PASSED/FAILED verdicts with symbols, in test order."""
+    counts = [F.count_if(c).alias(f"_i{i + 1}") for i, c in enumerate(suite_issues()) if i != 1]
+    repeated = repeated_keys(df, "transaction_id").withColumnRenamed("_issues", "_i2")
+    return suite_verdicts(df.agg(*counts).crossJoin(repeated))
+
+
 def validation_details(results: DataFrame) -> DataFrame:
     details = F.when(F.col("issue_count") == 0, F.lit("No issues found")).otherwise(
         F.concat(F.col("issue_count").cast("string"), F.lit(" issues found"))

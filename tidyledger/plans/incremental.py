@@ -1,45 +1,36 @@
-"""Incremental upsert of delivered files into the cleaned table, resumable after a stop.
+"""Upserts into the kept cleaned table, resumable after a stop.
 
 The survivor of a transaction id is the minimum of its rows under
 :func:`tidyledger.operators.cleaning.survivor_key`.  A minimum can be
-maintained file by file: a file changes an id only when its best row for
-that id sorts before the id's current survivor.  Each file's change set is
-kept as one batch of an upsert log, and the current table is the minimum per
-id over the log.  Because the minimum is idempotent, replaying a file or a
-file delivered twice changes nothing.
-
-All pending files are applied in one distributed pass: candidates are reduced
-to one row per (id, file) with a map-side combine, and a window per id over
-those rows (bounded by the number of files holding the id, not by rows)
-finds, for every file in arrival order, whether it improves on everything
-before it.  The change sets are exactly those a file-at-a-time loop would
-write.
-
-State layout under ``state_dir`` (``<s>`` is the first sequence number of a run):
-
-* ``changes/from=<s>/`` - the rows each file of the run inserted or replaced,
-  tagged with the file's sequence number ``seq``;
-* ``applied/from=<s>/`` - the run's files with their ``seq``, written after
-  the changes.  Only sequences listed in ``applied`` count: change sets of a
-  run that stopped before recording its files are ignored, and the restarted
-  run, which starts at the same ``<s>``, replaces them;
-* ``base/upto=<n>/`` - optional snapshots written by :func:`compact`: the
-  table after sequence ``n``.  Readers start from the newest committed
-  snapshot and apply only later change sets, so reads do not grow with the
-  whole history.
+maintained batch by batch: a batch changes an id only when its best row for
+that id sorts before the id's current survivor.  The table is kept as the rows
+that each run inserted or replaced, and its current state is the minimum per
+id.  Because the minimum is idempotent, a batch applied or delivered twice
+changes nothing.
+
+All pending batches are applied in one distributed pass: candidates are reduced
+to one row per (id, batch) with a map-side combine, and a window per id over
+those rows (bounded by the number of batches holding the id, not by rows)
+finds, for every batch in order, whether it improves on everything before it.
+Of the kept table, a run shuffles only the ids that its batches hold, and it
+writes only what changed.  The parts are merged into one when the later ones
+outgrow a share of the first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidyledger.operators import cleaning
 from tidyledger.operators.fx import broadcast_if_small
 from tidyledger.session import materialize
+from tidyledger.sources.table_set import TableSet
 
 KEY = "transaction_id"
+CLEANED, APPLIED = "cleaned", "applied_files"
+#: Later parts are merged into the first when they hold this share of its rows.
+MERGE_SHARE = 0.5
 
 
 def keyed_rows(raw_rows: DataFrame, *keep: str) -> DataFrame:
@@ -49,68 +40,60 @@ def keyed_rows(raw_rows: DataFrame, *keep: str) -> DataFrame:
     return std.select(KEY, *keep, cleaning.survivor_key().alias("k"), payload.alias("v"))
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def survivors(keyed: DataFrame, *by: str) -> DataFrame:
+    """The row with the smallest ``k`` for each id (and ``by``)."""
+    best = keyed.groupBy(KEY, *by).agg(F.min(F.struct("k", "v")).alias("_b"))
+    return best.select(KEY, *by, "_b.k", "_b.v")
 
 
-def committed(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The applied log: one row per applied file with its sequence number."""
-    return _read_or_none(spark, f"{state_dir}/applied")
+def current_rows(kept: DataFrame | None, of: DataFrame | None = None) -> DataFrame | None:
+    """The kept table's current rows, as ``(transaction_id, k, v)``; only those whose id is in ``of``, if given."""
+    if kept is not None and of is not None:
+        ids = broadcast_if_small(of.select(F.col(KEY).alias("_id")).distinct())
+        kept = kept.join(ids, F.col(KEY).eqNullSafe(F.col("_id")), "left_semi")
+    return None if kept is None else survivors(kept)
 
 
-def _last_committed(applied: DataFrame) -> int:
-    return applied.agg(F.max("seq")).first()[0] or 0
-
-
-def _newest_base(spark: SparkSession, state_dir: str, last: int) -> tuple[DataFrame | None, int]:
-    """The newest snapshot taken at or before sequence ``last``, and its sequence (0 if none)."""
-    bases = _read_or_none(spark, f"{state_dir}/base")
-    if bases is None:
-        return None, 0
-    upto = bases.where(F.col("upto") <= last).agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, 0
-    return bases.where(F.col("upto") == upto).drop("upto"), upto
-
-
-def current_target(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The upserted table after the last committed file, as ``(transaction_id, k, v)``."""
-    applied = committed(spark, state_dir)
-    if applied is None:
-        return None
-    last = _last_committed(applied)
-    base, upto = _newest_base(spark, state_dir, last)
-    changes = _read_or_none(spark, f"{state_dir}/changes")
-    live = None
-    if changes is not None:
-        live = changes.where((F.col("seq") > upto) & (F.col("seq") <= last)).select(KEY, "k", "v")
-    if base is not None:
-        live = base if live is None else base.unionByName(live)
-    if live is None:
-        return None
-    best = live.groupBy(KEY).agg(F.min(F.struct("k", "v")).alias("_b"))
-    return best.select(KEY, F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
+def batch_changes(keyed: DataFrame, batch: str, current: DataFrame | None) -> DataFrame:
+    """Rows that each batch inserts or replaces when the batches are applied in order.
 
+    ``keyed`` is the output of :func:`keyed_rows` with the column ``batch``, and
+    ``current`` the table before them.  ``old`` holds the values of the replaced
+    row, and is NULL for a new id.
+    """
+    per_batch = survivors(keyed, batch)
+    earlier = Window.partitionBy(KEY).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.min(F.struct("k", "v")).over(earlier)
+    ranked = per_batch.withColumn("_before", before)
+    if current is not None:
+        found = current.select(F.col(KEY).alias("_id"), F.struct("k", "v").alias("_current"))
+        ranked = ranked.join(found, F.col(KEY).eqNullSafe(F.col("_id")), "left")
+        ranked = ranked.withColumn("_before", F.least("_before", "_current"))
+    improves = F.col("_before").isNull() | (F.col("k") < F.col("_before.k"))
+    return ranked.where(improves).select(KEY, "k", "v", F.col("_before.v").alias("old"), batch)
+
+
+def change_figures(changes: DataFrame, by: str) -> DataFrame:
+    """What the changes of each batch did to the table's ids and revenue; missing amounts count as 0.
+
+    ``revenue_change_usd`` covers all ids and ``restated_usd`` only those held before.
+    """
+    known = F.col("old").isNotNull()
+    change = F.coalesce("v.amount_usd", F.lit(0)) - F.coalesce("old.amount_usd", F.lit(0))
 
-def compact(spark: SparkSession, state_dir: str) -> int:
-    """Snapshot the current table as ``base/upto=<last committed seq>``; returns that sequence.
+    def total(amount):
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)")
 
-    Nothing is removed: earlier change sets stay in place but are no longer read.
-    """
-    applied = committed(spark, state_dir)
-    target = current_target(spark, state_dir)
-    if applied is None or target is None:
-        return 0
-    last = _last_committed(applied)
-    target.write.mode("overwrite").parquet(f"{state_dir}/base/upto={last}")
-    return last
+    return changes.groupBy(by).agg(
+        F.count_if(~known).alias("new_transactions"),
+        F.count_if(known & ~F.col("v").eqNullSafe(F.col("old"))).alias("changed_transactions"),
+        total(change).alias("revenue_change_usd"),
+        total(F.when(known, change)).alias("restated_usd"),
+    )
 
 
 def pending_files(raw: DataFrame, applied: DataFrame | None, max_files: int | None = None) -> DataFrame:
-    """Files not yet applied, numbered after the last committed sequence in (received_at, source_file) order.
+    """Files not yet applied, numbered after the last applied one in (received_at, source_file) order.
 
     One row per delivered file; the numbering window runs over file names only.
     """
@@ -128,43 +111,38 @@ def pending_files(raw: DataFrame, applied: DataFrame | None, max_files: int | No
     return numbered.select("source_file", (start + F.col("_n")).cast("long").alias("seq"))
 
 
-def change_sets(raw: DataFrame, files: DataFrame, target: DataFrame | None) -> DataFrame:
-    """Rows each pending file inserts or replaces, as ``(transaction_id, k, v, seq)``."""
-    # Old files are dropped before any row is parsed or shuffled.
-    rows = keyed_rows(raw.join(broadcast_if_small(files), "source_file"), "seq")
-    per_file = rows.groupBy(KEY, "seq").agg(F.min(F.struct("k", "v")).alias("_b"))
-    per_file = per_file.select(KEY, "seq", F.col("_b.k").alias("k"), F.col("_b.v").alias("v"))
-    earlier = Window.partitionBy(KEY).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_file.withColumn("_before", F.min("k").over(earlier))
-    improves = F.col("_before").isNull() | (F.col("k") < F.col("_before"))
-    if target is not None:
-        current = target.select(F.col(KEY).alias("_id"), F.col("k").alias("_current"))
-        ranked = ranked.join(current, ranked[KEY].eqNullSafe(current["_id"]), "left").drop("_id")
-        improves = improves & (F.col("_current").isNull() | (F.col("k") < F.col("_current")))
-    return ranked.where(improves).select(KEY, "k", "v", "seq")
-
-
 def apply_files(raw: DataFrame, state_dir: str, max_files: int | None = None) -> int:
     """Apply the not-yet-applied files of ``raw`` in arrival order; returns how many were applied.
 
-    The change sets are written first (replacing any left by an interrupted
-    run for the same sequence numbers), then the files are recorded as applied.
+    The changes and the names of the files take effect in one commit.
     """
-    spark = raw.sparkSession
-    applied = committed(spark, state_dir)
-    files = materialize(pending_files(raw, applied, max_files))
-    span = files.agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first")).first()
-    if span.n == 0:
-        return 0
-    changes = change_sets(raw, files, current_target(spark, state_dir))
-    changes.write.mode("overwrite").parquet(f"{state_dir}/changes/from={span.first}")
-    files.write.mode("overwrite").parquet(f"{state_dir}/applied/from={span.first}")
-    return span.n
+    tables = TableSet(raw.sparkSession, state_dir)
+    files = materialize(pending_files(raw, tables.read(APPLIED), max_files))
+    n = files.count()
+    if n:
+        rows = raw.join(broadcast_if_small(files), "source_file")  # old files are dropped before any row is parsed
+        kept = tables.read(CLEANED)
+        changes = batch_changes(keyed_rows(rows, "seq"), "seq", current_rows(kept, rows))
+        tables.commit([tables.stage(CLEANED, changes.select(KEY, "k", "v")), tables.stage(APPLIED, files)])
+        merge_if_due(tables)
+    return n
+
+
+def merge_parts(tables: TableSet) -> None:
+    """Keep the current rows of the cleaned table as one part."""
+    parts = tables.parts(CLEANED)
+    if len(parts) > 1:
+        tables.commit([tables.stage(CLEANED, current_rows(tables.read_parts(parts)))], removed=parts)
+
+
+def merge_if_due(tables: TableSet, share: float = MERGE_SHARE) -> None:
+    """Merge the parts when the later ones hold over ``share`` of the first one's rows."""
+    first, *later = tables.parts(CLEANED)
+    if later and tables.read_parts(later).count() > share * tables.read_parts([first]).count():
+        merge_parts(tables)
 
 
 def upserted_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The cleaned table as maintained by :func:`apply_files` (empty before any file)."""
-    target = current_target(spark, state_dir)
-    if target is None:
-        return spark.createDataFrame([], cleaning.CLEANED_SCHEMA)
-    return target.select("v.*")
+    current = current_rows(TableSet(spark, state_dir).read(CLEANED))
+    return spark.createDataFrame([], cleaning.CLEANED_SCHEMA) if current is None else current.select("v.*")

@@ -12,7 +12,8 @@ table is stamped with :data:`PROCESSED_AT`, so reruns are reproducible.
 
 from __future__ import annotations
 
-import uuid
+import os
+import secrets
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,12 @@ from tidyledger.functions.people import (
     standardize_country,
     yes_no,
 )
-from tidyledger.operators import cleaning, fx, marts, profiling, reports, trends, validation
-from tidyledger.plans import incremental, refresh
+from tidyledger.operators import cleaning, fx, linking, marts, privacy, profiling, reports, trends, validation
+from tidyledger.plans import closes, deliveries, incremental, refresh
 from tidyledger.session import fresh_work_path, lasting_path, materialize
 from tidyledger.sources import feed
-from tidyledger.sources.sinks import replace_table
+from tidyledger.sources.sinks import export_csv, replace_table
+from tidyledger.sources.table_set import TableSet
 from tidyledger.sources.tables import LINE_KEY, read_feed_lines, read_fx_rates, read_sales_records
 from tidyledger.streaming.validation import COUNT_COLUMNS, daily_failure_counts, run_stream_validation
 
@@ -464,7 +466,7 @@ def refresh_sales_marts(spark: SparkSession, base_dir: str) -> DataFrame:
 def export_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the cleaned, fact, customer and product tables as checked CSV folders under ``out_dir``.
 
-    Without it they go to ``exports`` beside the published tables.
+    Without it they go to a new folder.  Exports that are there already are not replaced.
     """
     cleaned = replace_table(cleaned_sales(spark, base_dir), fresh_work_path(spark, "export_source"))
     tables = {
@@ -473,18 +475,62 @@ def export_sales_csv(spark: SparkSession, base_dir: str, out_dir: str | None = N
         "customer_summary": marts.customer_summary(cleaned, AS_OF),
         "product_performance": marts.product_performance(cleaned),
     }
-    return refresh.export_tables(spark, tables, out_dir or lasting_path(spark, base_dir, "exports"))
+    return refresh.export_tables(spark, tables, out_dir or fresh_work_path(spark, "exports"))
 
 
 def incremental_merge_cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
     """Upsert every file not applied yet, in arrival order, into the lasting cleaned table and return it."""
     state = lasting_path(spark, base_dir, "incremental")
-    if incremental.apply_files(raw_sales(spark, base_dir), state):
-        incremental.compact(spark, state)
+    incremental.apply_files(raw_sales(spark, base_dir), state)
     return incremental.upserted_table(spark, state)
 
 
 def stream_validation_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream new files of the raw table and keep running failure counts per arrival day."""
     checkpoint = lasting_path(spark, base_dir, "stream_validation")
-    return run_stream_validation(spark, base_dir, checkpoint, f"stream_validation_{uuid.uuid4().hex[:12]}")
+    return run_stream_validation(spark, base_dir, checkpoint)
+
+
+def publish_new_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Add newly landed files to the lasting raw, quarantine and cleaned tables, and report what each changed."""
+    tables = TableSet(spark, lasting_path(spark, base_dir, "deliveries"))
+    return deliveries.publish_deliveries(raw_sales(spark, base_dir), read_feed_lines(spark, base_dir), tables)
+
+
+def monthly_closes(spark: SparkSession, base_dir: str) -> TableSet:
+    """The kept closes of the cleaned table; :func:`closes.read_close` reads one by its month."""
+    return TableSet(spark, lasting_path(spark, base_dir, "closes"))
+
+
+def close_sales_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Close every month that is new or had its deliveries changed, and report all closes."""
+    return closes.close_months(raw_sales(spark, base_dir), monthly_closes(spark, base_dir))
+
+
+def validation_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation verdicts from close to close; only months that aren't closed yet are validated."""
+    tables = monthly_closes(spark, base_dir)
+    closes.close_months(raw_sales(spark, base_dir), tables)
+    return closes.validation_trend(tables.read(closes.VERDICTS))
+
+
+def find_hidden_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned sales that are probably still counted twice, in groups."""
+    columns = ("transaction_id", "customer_id", "product_sku", "order_date", "quantity", "amount_usd")
+    return linking.hidden_duplicates(cleaned_once(spark, base_dir, *columns))
+
+
+def export_pseudonymized_sales(
+    spark: SparkSession, base_dir: str, secret: bytes | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Export the cleaned sales with customer pseudonyms as headed CSV files, and return the exported rows.
+
+    ``secret`` defaults to the environment variable ``TIDYLEDGER_SECRET``.
+    Without one, a random secret is drawn and forgotten, so that the keys of
+    this export match no other.  ``out_dir`` must not exist yet, and defaults to
+    a new folder.
+    """
+    secret = secret or os.environ.get("TIDYLEDGER_SECRET", "").encode() or secrets.token_bytes(32)
+    exported = materialize(privacy.pseudonymized(cleaned_sales(spark, base_dir), secret))
+    export_csv(exported, out_dir or fresh_work_path(spark, "pseudonymized_sales"))
+    return exported

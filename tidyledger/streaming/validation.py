@@ -4,14 +4,13 @@ The raw table is read as a file stream, every row is standardized with the
 same stateless expressions as the batch cleaning, and a streaming aggregate
 keeps one state row per arrival date (bounded by the calendar).  Progress and
 state live in the checkpoint folder, so a stopped query resumes where it
-left off.
+left off, and the counts are read from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidyledger.functions.text import utc_date
 from tidyledger.operators.cleaning import standardize
@@ -39,19 +38,15 @@ def run_stream_validation(
     spark: SparkSession,
     source_dir: str,
     checkpoint_dir: str,
-    query_name: str,
     tables: str = "sales_records*.parquet",
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every newly available raw file as a stream and return the per-day counts.
 
     ``tables`` names the files under ``source_dir``, or folders of part files.
-    A batch takes all new files unless ``files_per_trigger`` bounds it.
-
-    The counts are kept in complete mode (one row per arrival date, rebuilt
-    from the checkpointed state after a restart).  After a run that processed
-    data they are saved as a snapshot beside the checkpoint; a run that finds
-    nothing new returns that snapshot.
+    A batch takes all new files unless ``files_per_trigger`` bounds it.  The
+    counts are read from the state that the stream commits together with its
+    progress, so a stop at any point loses none and counts none twice.
     """
     reader = spark.readStream.schema(SALES_RECORDS_SCHEMA)
     if files_per_trigger:
@@ -59,19 +54,18 @@ def run_stream_validation(
     stream = reader.parquet(f"{source_dir.rstrip('/')}/{tables}")
     query = (
         daily_failure_counts(stream)
-        .writeStream.outputMode("complete")
-        .format("memory")
-        .queryName(query_name)
+        .writeStream.outputMode("update")
+        .format("noop")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    snapshot = checkpoint_dir.rstrip("/") + "_counts"
-    latest = spark.table(query_name)
-    if latest.limit(1).count() > 0:
-        latest.write.mode("overwrite").parquet(snapshot)
-    try:
-        return spark.read.parquet(snapshot).orderBy("arrival_date")
-    except AnalysisException:
-        return latest
+    return committed_counts(spark, checkpoint_dir).orderBy("arrival_date")
+
+
+def committed_counts(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The per-day counts as of the stream's last committed batch."""
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    counts = ", ".join(f"{c}: bigint" for c in ["rows", *COUNT_COLUMNS])  # the state's own names are not unique
+    return state.select("key.arrival_date", F.col("value").cast(f"struct<{counts}>").alias("counts")).select("arrival_date", "counts.*")
