@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Splits text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces whose encodings one task remembers; beyond it, it starts anew.
-REMEMBERED_PIECES = 300_000
+#: Pieces whose encodings one task remembers; beyond it, those not seen lately go.
+REMEMBERED_PIECES = 1_000_000
 #: Pairs of tokens of which a task remembers whether they fit; beyond it, it starts anew.
 REMEMBERED_PAIRS = 300_000
 #: Longer pieces are encoded anew in each batch of texts and not remembered.
@@ -180,7 +180,14 @@ def split_pieces(column: pa.Array, pattern: str) -> Iterator[list[list[str]]]:
 
 
 class KnownPieces(dict):
-    """What is known of each piece of text; a full memory is emptied."""
+    """What is known of each piece of text.
+
+    When ``most / 2`` pieces are held, they become the ``older`` ones and
+    replace those of before.  An older piece that is seen again is held anew.
+    """
+
+    most = REMEMBERED_PIECES
+    older: dict = {}
 
     def learn(self, pieces: set[str]) -> dict:
         raise NotImplementedError
@@ -189,10 +196,13 @@ class KnownPieces(dict):
         """The values of each text's pieces in order."""
         pieces = set().union(*texts)
         new = pieces - self.keys()
-        if len(self) + len(new) > REMEMBERED_PIECES:
+        if len(self) + len(new) > self.most // 2:
+            self.older = self.copy()
             self.clear()
             new = pieces
-        self.update(self.learn(new))
+        again = new & self.older.keys()
+        self.update({piece: self.older[piece] for piece in again})
+        self.update(self.learn(new - again))
         for text in texts:
             yield map(self.__getitem__, text)
         for piece in new:
@@ -227,18 +237,20 @@ def _worker_encoder(rank_lines: bytes) -> PieceEncoder:
     return PieceEncoder(Vocabulary(parse_ranks(rank_lines)))
 
 
-def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):
+def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES):
     """A column function from text to its token ids, packed as little-endian unsigned 32-bit integers.
 
     Each match of ``pattern`` is encoded by itself; special tokens are ordinary
     text.  Null and empty texts have no ids.  The vocabulary (one entry per
-    token) is read once and sent to every executor.
+    token) is read once and sent to every executor.  Each worker process
+    remembers the encodings of ``remembered`` pieces at most.
     """
     shared = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
         known = _worker_encoder(shared.value)
+        known.most = remembered
         return pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
 
     return encode
