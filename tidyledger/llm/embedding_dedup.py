@@ -9,23 +9,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.llm.components import connected_components, group_bounds, in_blocks, local_roots, whole_groups
+from tidyledger.llm.components import group_bounds, in_blocks, local_roots, whole_groups
+from tidyledger.operators.linking import connected_components
 from tidyledger.session import materialize
 
 SIMILARITY = 0.9
 #: Vectors that the cells are fitted on, and the most cells; every vector is assigned.
 SAMPLE_VECTORS, MOST_CELLS = 20_000, 2048
 #: Share of the greatest possible distance to a border at which a vector also visits the next cell.
-#: At 1 no pair is missed; less compares fewer cells and misses pairs near the least similarity.
-REACH = 1.0
+#: At 1 no pair is missed, but a vector visits nearly half of all cells.  At 0.5 it visits a fifth of those, and
+#: of pairs at the least similarity itself under one in a thousand is missed.
+REACH = 0.5
 #: Rows of a cell in one block, and rows multiplied at once.
 BLOCK_ROWS, STRIP_ROWS = 4096, 512
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
     """Vectors of one length as rows of length 1, in double precision."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(column), -1)
+    return normalized(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1))
+
+
+def normalized(rows: np.ndarray) -> np.ndarray:
+    rows = rows.astype(np.float64)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -42,8 +47,8 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.nda
     return np.unique(centres, axis=0)
 
 
-def _assign(centres: np.ndarray, least: float, reach: float):
-    """Each vector's home cell, and the other cells near enough to hold a partner."""
+def _assign(centres: np.ndarray, least: float, reach: float, sent_as: str):
+    """Each vector's home cell, the other cells near enough to hold a partner, and its components as ``sent_as``."""
     gaps = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) <= 256 else None
     border = reach * math.sqrt((1 - least) / 2)
 
@@ -58,14 +63,15 @@ def _assign(centres: np.ndarray, least: float, reach: float):
                 visited = near.max(axis=1, keepdims=True) - near <= border * apart
                 visited[np.arange(len(rows)), home] = True
                 cells = [np.flatnonzero(v) for v in visited]
+                received = part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).astype(sent_as)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(home), pa.array(cells, pa.list_(pa.int64())),
-                     pa.array([r.tobytes() for r in rows], pa.binary())], ["vec_id", "home", "cells", "unit"])
+                    [part.column(0), pa.array(home, pa.int32()), pa.array(cells, pa.list_(pa.int32())),
+                     pa.array([r.tobytes() for r in received], pa.binary())], ["vec_id", "home", "cells", "vector"])
 
     return assign
 
 
-def _links(least: float, n_cells: int):
+def _links(least: float, n_cells: int, sent_as: str):
     """Links inside each block pair of a cell: per vector their number and one vector of its local set.
 
     At least one end of a compared pair is at home in the cell.  A pair that
@@ -76,7 +82,7 @@ def _links(least: float, n_cells: int):
         cell, n = table.column("cell")[0].as_py(), table.num_rows
         home, block = table.column("home").to_numpy(), table.column("block").to_numpy()
         within = table.column("within").to_numpy()
-        rows = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(n, -1)
+        rows = normalized(np.frombuffer(b"".join(table.column("vector").to_pylist()), sent_as).reshape(n, -1))
         visits = np.zeros((n, n_cells), bool)
         lists = table.column("cells").combine_chunks()
         visits[np.repeat(np.arange(n), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()] = True
@@ -126,16 +132,19 @@ def near_duplicate_vectors(
     size, n = sizes[0] if sizes else (1, 0)
     usable = usable.where(F.col("size") == size).select("vec_id", "vector")
 
+    # Single-precision components stay so on the way; all products are taken in double precision.
+    single = embeddings.schema[embedding].dataType.simpleString() == "array<float>"
+    sent_as = "<f4" if single else "<f8"
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).select("vector").toArrow()
     cells = min(MOST_CELLS, math.ceil(math.sqrt(n)))
     centres = spherical_kmeans(unit_rows(sample.column(0).combine_chunks()), cells) if n else np.ones((1, 1))
-    placed = usable.mapInArrow(_assign(centres, least, reach), "vec_id long, home long, cells array<long>, unit binary")
+    placed = usable.mapInArrow(_assign(centres, least, reach, sent_as), "vec_id long, home int, cells array<int>, vector binary")
     placed = materialize(placed)
     visits = placed.withColumn("cell", F.explode("cells"))
     counts = F.broadcast(visits.groupBy("cell").agg(F.count(F.lit(1)).alias("rows")))  # one row per cell
     dealt = in_blocks(visits.join(counts, "cell"), "cell", F.ceil(F.col("rows") / BLOCK_ROWS), "vec_id")
-    dealt = dealt.select("cell", "pair", "block", "within", "vec_id", "home", "cells", "unit")
-    links = materialize(dealt.mapInArrow(_links(least, len(centres)), "a long, b long, n long"))
+    dealt = dealt.select("cell", "pair", "block", "within", "vec_id", "home", "cells", "vector")
+    links = materialize(dealt.mapInArrow(_links(least, len(centres), sent_as), "a long, b long, n long"))
     linked = links.groupBy(F.col("a").alias("linked")).agg(F.sum("n").alias("n_links"))
     joined = rows.select("vec_id").join(linked, F.col("vec_id") == F.col("linked"), "left").join(
         connected_components(links, "a", "b"), F.col("vec_id") == F.col("node"), "left")
