@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -161,12 +162,18 @@ def test_vector_links_equal_brute_force(spark):
         assert all(found[i]["n_links"] == 0 and found[i]["kept"] for i in range(500, 504)) and not found[None]["kept"]
 
 
-def test_no_vector_link_is_missed_by_default(spark):
-    vectors = np.random.default_rng(2).normal(size=(400, 4))
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    embeddings = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
-    found = {r["vec_id"]: r["n_links"] for r in embedding_dedup.near_duplicate_vectors(embeddings).collect()}
-    assert [found[i] for i in range(400)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+def test_few_vector_links_at_the_threshold_are_missed_by_default(spark):
+    rng, pairs = np.random.default_rng(2), 3000
+    a = rng.normal(size=(pairs, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    other = rng.normal(size=(pairs, 64))
+    other -= (other * a).sum(axis=1, keepdims=True) * a
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    b = 0.9001 * a + np.sqrt(1 - 0.9001**2) * other  # every pair lies at the threshold, the hardest case
+    embeddings = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate((a, b)))], "vec_id long, embedding array<float>")
+    by_default = embedding_dedup.near_duplicate_vectors(embeddings).where("n_links > 0").count()
+    assert by_default >= 0.998 * 2 * pairs
+    assert embedding_dedup.near_duplicate_vectors(embeddings, reach=1.0).where("n_links > 0").count() == 2 * pairs
 
 
 def test_near_copies_share_a_class_and_others_do_not(spark, odd_docs):
@@ -201,6 +208,41 @@ def test_many_different_near_copies_share_a_class_however_rows_are_split(spark):
     assert groups == {i: 0 if i <= 150 else i for i in range(len(texts))}
 
 
+def test_sets_of_a_loose_group_equal_all_comparisons():
+    rng = np.random.default_rng(8)
+    for _ in range(60):
+        n, template = 40, rng.integers(0, 1000, 60)
+        texts = []
+        for i in range(n):
+            base = template if i < 2 or rng.random() < 0.6 else texts[rng.integers(len(texts))]
+            changed = rng.random(len(base)) < rng.choice([0.02, 0.08, 0.3])
+            texts.append(np.unique(np.where(changed, rng.integers(0, 100_000, len(base)), base)))
+        weights = [2.0 ** -(t % 5) * (1 + t % 3) for t in texts]
+        shingle, owner = np.concatenate(texts).astype(np.uint64), np.repeat(np.arange(n), [len(t) for t in texts])
+        found = minhash_dedup._similar_sets(shingle, owner, np.concatenate(weights), n)
+        label = np.arange(n)
+        held = [dict(zip(t.tolist(), w.tolist())) for t, w in zip(texts, weights)]
+
+        def similar(a, b):
+            shared = a.keys() & b.keys()
+            least = sum(min(a[s], b[s]) for s in shared)
+            return least >= 0.8 * (sum(a.values()) + sum(b.values()) - least) - 1e-9 or len(shared) >= 0.8 * len(a.keys() | b.keys())
+
+        near = np.array([[similar(a, b) for b in held] for a in held])
+        for _ in range(n):
+            label = np.array([label[row].min() for row in near])
+        assert found.tolist() == label.tolist()
+
+
+def test_many_texts_of_one_template_are_told_apart_quickly():
+    rng = np.random.default_rng(9)
+    template = rng.integers(0, 1 << 40, 80)
+    texts = [np.concatenate((template, rng.integers(0, 1 << 40, 50))) for _ in range(20_000)]  # similarity 0.44
+    started = time.process_time()
+    found = minhash_dedup._similar_sets(np.concatenate(texts).astype(np.uint64), np.repeat(np.arange(20_000), 130), np.ones(20_000 * 130), 20_000)
+    assert (found == np.arange(20_000)).all() and time.process_time() - started < 60
+
+
 def test_article_text_is_parted_from_its_surroundings():
     page = """<html><head><title>t</title></head><body class="has-sidebar"><header><a href="/">Home</a></header>
     <nav><ul><li><a href=/a>One</a><li><a href=/b>Two</a></ul></nav><main><article><h1>A &amp; B</h1>

@@ -1,4 +1,4 @@
-"""Connected components and whole-group processing for links found by many tasks."""
+"""Whole-group processing for links found by many tasks."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidyledger.session import materialize
-
 
 def local_roots(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the sets of ``a[i]`` and ``b[i]``; ``parent[x]`` becomes the smallest member of x's set.
@@ -82,37 +80,3 @@ def in_blocks(rows: DataFrame, key: str, blocks: Column, node: str) -> DataFrame
     rows = rows.withColumn("_meeting", F.explode(F.when(n <= 1, single).otherwise(meetings)))
     rows = rows.withColumns({"pair": F.col("_meeting.pair"), "within": F.col("_meeting.within")})
     return rows.drop("_blocks", "_meeting").repartition(key, "pair").sortWithinPartitions(key, "pair")
-
-
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """One row (``node``, ``component``) for each linked node; ``component`` is the smallest node it reaches.
-
-    Every round points each node's larger neighbours, then its smaller ones, at
-    its smallest neighbour.  The minimum per node is combined before the
-    shuffle, so a node with very many links is no hot key there, and the join
-    that follows has one row per node on one side, which adaptive execution
-    splits.  Each round is written to the shared checkpoint folder.  Links of a
-    node to itself keep that node in the result; null nodes are left out.
-    """
-    edges = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
-    edges = materialize(edges.where(F.col(left).isNotNull() & F.col(right).isNotNull()).distinct())
-    loops = edges.where("u = v")
-    edges, before = edges.where("u <> v"), None
-    while True:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = edges.distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        near = edges.join(least, "u")
-        edges = materialize(
-            least.select("u", F.col("m").alias("v"))
-            .unionByName(near.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-            .distinct()
-        )
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    found = edges.unionByName(edges.select(F.col("v").alias("u"), "v")).unionByName(loops)
-    return found.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.llm.byte_words import Texts, mix, shingles, split_texts
-from tidyledger.llm.components import connected_components, group_bounds, in_blocks, local_roots, whole_groups
+from tidyledger.llm.components import group_bounds, in_blocks, local_roots, whole_groups
+from tidyledger.operators.linking import connected_components
 from tidyledger.session import materialize
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -36,7 +37,7 @@ CANDIDATE_SHARE = 0.55
 #: Buckets of the document frequencies, and the share of documents up to which a shingle counts as rare.
 FREQUENCY_BITS, RARE_SHARE = 18, 0.01
 #: Most texts of a bucket, and most characters of a loose group, that meet in one block of a task.
-BLOCK_TEXTS, BLOCK_CHARS = 8192, 16_000_000
+BLOCK_TEXTS, BLOCK_CHARS = 8192, 8_000_000
 
 # Weights are rounded to quarter powers of two, from 2 ** -4 to 2 ** 20.
 _LOWEST, _HIGHEST = -16, 80
@@ -216,35 +217,70 @@ def _candidate_links(batches):
         yield _link_table(table.column("text_key").to_numpy(), parent)
 
 
+def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of several ranges, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def _deciding(code: np.ndarray, owner: np.ndarray, weight: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+    """Marks the rarest shingles of each text, of which similar texts have at least one in common.
+
+    Two texts at the threshold share that part of the weight of each.  With the
+    shingles of all texts in one order, the first one that they share therefore
+    has at least that part of each text's weight from its place on.
+    """
+    order = np.lexsort((code, count[code], owner))
+    ends = np.searchsorted(owner, np.arange(n), side="right")
+    marked = np.zeros(len(code), bool)
+    for amount in (weight[order], np.ones(len(code))):
+        before = np.concatenate(([0.0], np.cumsum(amount)))
+        total = np.bincount(owner, weights=amount, minlength=n)
+        marked[order] |= before[ends[owner]] - before[:-1] >= SIMILARITY * total[owner] - 1e-6
+    return marked
+
+
 def _similar_sets(shingle: np.ndarray, owner: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
-    """Sets of texts connected by pairs at the threshold, with or without weights; every pair of different sets was compared.
+    """Sets of texts connected by pairs at the threshold, with or without weights.
 
-    Texts whose shingles are commonest in the group come first, as the original
-    of many copies joins them all at once.
+    Only texts that share a deciding shingle are compared (:func:`_deciding`),
+    so texts of one template that differ enough cost little.  Texts whose
+    shingles are commonest in the group come first, as the original of many
+    copies joins them all at once; what is in its set then needs no turn.
     """
     parent = np.arange(n)
+    if n < 2 or not len(shingle):
+        return parent
     distinct, code, count = np.unique(shingle, return_inverse=True, return_counts=True)
     total, size = np.bincount(owner, weights=weight, minlength=n), np.bincount(owner, minlength=n)
-    typical = np.bincount(owner, weights=count[code], minlength=n) / np.maximum(size, 1)
     starts = np.searchsorted(owner, np.arange(n + 1))
-    own = np.zeros(len(distinct))
-    done = np.zeros(n, bool)
-    for i in np.argsort(-typical, kind="stable"):
+    deciding = np.flatnonzero(_deciding(code, owner, weight, count, n))
+    own_deciding = np.searchsorted(owner[deciding], np.arange(n + 1))
+    by_code = deciding[np.argsort(code[deciding], kind="stable")]
+    holders = np.searchsorted(code[by_code], np.arange(len(distinct) + 1))
+
+    typical = np.bincount(owner, weights=count[code], minlength=n) / np.maximum(size, 1)
+    turns = np.argsort(-typical, kind="stable")
+    own, done = np.zeros(len(distinct)), np.zeros(n, bool)
+    for turn, i in enumerate(turns):
+        if turn and parent[i] == parent[turns[0]]:
+            continue
         done[i] = True
-        open_ = ~done & (parent != parent[i])
-        if not open_.any():
-            if (parent == parent[0]).all():
-                break
+        wanted = code[deciding[own_deciding[i] : own_deciding[i + 1]]]
+        met = np.zeros(n, bool)
+        met[owner[by_code[_spans(holders[wanted], holders[wanted + 1] - holders[wanted])]]] = True
+        others = np.flatnonzero(met & ~done & (parent != parent[i]))
+        if not len(others):
             continue
         mine = slice(starts[i], starts[i + 1])
         own[code[mine]] = weight[mine]
-        theirs = own[code]
-        shared = np.bincount(owner, weights=np.minimum(weight, theirs), minlength=n)
-        both = np.bincount(owner[theirs > 0], minlength=n)
+        places, of = _spans(starts[others], size[others]), np.repeat(np.arange(len(others)), size[others])
+        theirs = own[code[places]]
         own[code[mine]] = 0
-        similar = shared >= SIMILARITY * (total + total[i] - shared) - 1e-9
-        similar |= both >= SIMILARITY * (size + size[i] - both) - 1e-9
-        near = np.flatnonzero(open_ & similar)
+        shared = np.bincount(of, weights=np.minimum(weight[places], theirs), minlength=len(others))
+        both = np.bincount(of, weights=theirs > 0, minlength=len(others))
+        similar = shared >= SIMILARITY * (total[others] + total[i] - shared) - 1e-9
+        similar |= both >= SIMILARITY * (size[others] + size[i] - both) - 1e-9
+        near = others[similar]
         parent = local_roots(parent, near, np.full(len(near), i))
     return parent
 
@@ -322,9 +358,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 def deduplicated_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows of ``documents``, with their own columns, that :func:`near_duplicates` keeps; of equal rows one."""
-    kept = near_duplicates(documents, doc_id, text).where("kept").select(F.col("row_key").alias("_row")).distinct()
+    kept = near_duplicates(documents, doc_id, text).where("kept").select(F.col("row_key").alias("kept_key")).distinct()
     has_words = F.col(text).rlike(r"[^ \t-\r]")
     row_key = F.xxhash64(F.col(doc_id), F.when(has_words, F.xxhash64(text)))
-    joined = documents.withColumn("_row_key", row_key).join(kept, F.col("_row_key") == F.col("_row"))
-    turn = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
-    return joined.withColumn("_turn", turn).where("_turn = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
+    joined = documents.select(F.struct("*").alias("row"), row_key.alias("row_key")).join(kept, F.col("row_key") == F.col("kept_key"))
+    turn = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    return joined.withColumn("turn", turn).where("turn = 1").select("row.*")

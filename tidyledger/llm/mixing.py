@@ -131,11 +131,12 @@ def mixed_documents(
     second half.  The plan has one row per source, so the texts stay where they
     are read.
     """
-    keyed = keyed_sizes(documents, doc_id, text, source, seed)
+    named = documents.select(
+        F.struct("*").alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(source).alias("source"))
+    keyed = keyed_sizes(named, "doc_id", "text", "source", seed).select("row", "_source", "_size", "_key")
     plan = mix_plan(materialize(keyed.select("_source", "_size", "_key")), weights, max_epochs)
     key, cut = F.col("_key"), F.col("_plan_cut")
-    last = (key == cut) & (2 * F.col("_plan_cut_words") >= word_count(F.col(text)))
+    last = (key == cut) & (2 * F.col("_plan_cut_words") >= F.col("_size"))
     copies = F.col("_plan_epochs") + F.when((key < cut) | last, 1).otherwise(0)
-    taken = _with_plan(keyed.drop("_size"), plan).withColumn("_copies", copies).where("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(
-        *[F.col(f"`{c}`") for c in documents.columns])
+    taken = _with_plan(keyed, plan).withColumn("_copies", copies).where("_copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("row.*")

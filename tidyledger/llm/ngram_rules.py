@@ -154,13 +154,15 @@ def quality_rules(text: Column, log_ratios: np.ndarray, least_ratio: float = LEA
 def with_quality_rules(
     documents: DataFrame, corpus: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """``documents`` with ``rules``, the struct of :func:`quality_rules`.
+    """``documents`` with ``rules``, the struct of :func:`quality_rules`, which replaces a column of that name.
 
     The ratios compare all texts of ``corpus`` with its trusted ones: all those
     that ``labels`` marks with ``quality`` 1.  The texts are joined with the
     labels by a shuffle whatever their number, so cost grows in proportion.
+    Repeated rows are judged alike, and a null text is an empty one.
     """
     trusted = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("_trusted")).distinct()
-    marked = corpus.select(doc_id, text).join(trusted.hint("merge"), F.col(doc_id) == F.col("_trusted"), "left")
-    ratios = ngram_log_ratios(marked, F.col(text), F.col("_trusted").isNotNull())
+    texts = corpus.select(F.col(doc_id).alias("_doc_id"), F.col(text).alias("text"))
+    marked = texts.join(trusted.hint("merge"), F.col("_doc_id") == F.col("_trusted"), "left")
+    ratios = ngram_log_ratios(marked, F.col("text"), F.col("_trusted").isNotNull())
     return documents.withColumn("rules", quality_rules(F.col(text), ratios))

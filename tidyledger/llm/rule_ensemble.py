@@ -123,13 +123,18 @@ def labelled_sample(
     """Texts and labels of ``most`` labelled documents at most, chosen by a hash of their id."""
     chosen = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("_id")).agg(
         F.max(label).alias("_label")).orderBy(F.xxhash64("_id"), "_id").limit(most)
-    joined = documents.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id"))
-    return joined.select(F.col(text).alias("text"), F.col("_label").alias("label"))
+    texts = documents.select(F.col(doc_id).alias("_doc_id"), F.col(text).alias("text"))
+    return texts.join(F.broadcast(chosen), F.col("_doc_id") == F.col("_id")).select("text", F.col("_label").alias("label"))
 
 
 def with_quality_score(
     documents: DataFrame, corpus: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """``documents`` with ``score``, the probability that ``labels.quality`` is 1, learnt from the texts of ``corpus``."""
+    """``documents`` with ``score``, the probability that ``labels.quality`` is 1, learnt from the texts of ``corpus``.
+
+    Every row is scored by its text alone, so repeated rows score alike, and a
+    null text scores like an empty one.  A column ``score`` of ``documents`` is
+    replaced; the other ones stay.
+    """
     intercept, weights = fit_rules(labelled_sample(corpus, labels, "quality", doc_id, text), "text", "label")
     return score_texts(documents, text, intercept, weights, "score")
