@@ -226,7 +226,7 @@ def audit_flags(staging: DataFrame) -> DataFrame:
 
 
 def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None,
-                  extra: tuple[str, ...] = ()) -> DataFrame:
+                  extra: tuple[str | Column, ...] = ()) -> DataFrame:
     """One standardized, converted row per raw transaction id, from its survivor.
 
     Identical repeated rows need no separate de-duplication: they carry the

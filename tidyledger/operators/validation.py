@@ -176,6 +176,18 @@ def suite_issues(prefix: str = "") -> list[Column]:
     return [F.coalesce(c, F.lit(False)) for c in found]
 
 
+def failing_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` once for each check of the suite that counts them as an issue, with its order and name.
+
+    Repeated ids are an issue of the table, not of a row, so that check gives none.
+    """
+    failed = [
+        F.when(bad, F.struct(F.lit(i + 1).alias("test_order"), F.lit(name).alias("test_name")))
+        for i, (name, bad) in enumerate(zip(SUITE, suite_issues()))
+    ]
+    return df.select(F.inline(F.array_compact(F.array(*failed))), "*")
+
+
 def suite_verdicts(counts: DataFrame, *keep: str) -> DataFrame:
     """Verdicts with symbols from rows that hold the checks' issue counts as ``_i1``, ``_i2`` and so on."""
     checks = [

@@ -29,8 +29,10 @@ from tidyledger.functions.people import (
     standardize_country,
     yes_no,
 )
-from tidyledger.operators import cleaning, fx, linking, marts, privacy, profiling, reports, trends, validation
-from tidyledger.plans import closes, deliveries, incremental, refresh
+from tidyledger.operators import (
+    buying, cleaning, corrections, fx, linking, marts, privacy, profiling, reports, trends, validation,
+)
+from tidyledger.plans import closes, deliveries, incremental, refresh, validation_runs
 from tidyledger.session import fresh_work_path, lasting_path, materialize
 from tidyledger.sources import feed
 from tidyledger.sources.sinks import export_csv, replace_table
@@ -68,10 +70,6 @@ def cleaned_once(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
     return materialize(cleaned.select(*columns) if columns else cleaned)
 
 
-def suite_input(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaned_once(spark, base_dir, "transaction_id", "customer_id", "customer_email", "amount_usd", "quantity")
-
-
 def staging_sales(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     return cleaning.build_staging(raw_sales(spark, base_dir), keep=keep)
 
@@ -251,17 +249,33 @@ def check_amount_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation.check_outliers(cleaned_once(spark, base_dir, "amount_usd"))
 
 
+def kept_validation(spark: SparkSession, base_dir: str) -> TableSet:
+    """The verdicts and failing rows of the last validation run."""
+    return TableSet(spark, lasting_path(spark, base_dir, "validation"))
+
+
 def validation_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    results = validation.validation_suite(suite_input(spark, base_dir))
-    return replace_table(results, table_dir(spark, base_dir, "validation_results"))
+    """Validate the cleaned table now and keep the run for the three jobs below."""
+    tables = kept_validation(spark, base_dir)
+    validation_runs.validate(spark, base_dir, tables)
+    return replace_table(tables.read(validation_runs.VERDICTS), table_dir(spark, base_dir, "validation_results"))
+
+
+def last_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return validation_runs.read_run(spark, base_dir, kept_validation(spark, base_dir), validation_runs.VERDICTS)
 
 
 def validation_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_details(validation.validation_suite(suite_input(spark, base_dir)))
+    return validation.validation_details(last_verdicts(spark, base_dir))
 
 
 def validation_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validation.validation_score(validation.validation_suite(suite_input(spark, base_dir)))
+    return validation.validation_score(last_verdicts(spark, base_dir))
+
+
+def trace_validation_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cleaned row that a check counts as an issue, with the delivered line behind it."""
+    return validation_runs.read_run(spark, base_dir, kept_validation(spark, base_dir), validation_runs.FAILURES)
 
 
 # ------------------------------------------------------------------- marts
@@ -443,6 +457,28 @@ def forecast_regional_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.forecast_demand(fact_table(spark, base_dir), *FORECAST_DAYS)
 
 
+# ------------------------------------------------ corrections and marketing
+def resolve_ambiguous_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return corrections.ambiguous_dates(lines_of(spark, base_dir, "order_date", "received_at"))
+
+
+def suggest_country_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    return corrections.country_suggestions(lines_of(spark, base_dir, "ship_country", "customer_id"))
+
+
+def assign_product_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    return corrections.product_categories(cleaned_once(spark, base_dir, "product_sku", "category"))
+
+
+def predict_reorders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's chance of an order in December 2024, learned from the sales before."""
+    return buying.reorder_probabilities(cleaned_sales(spark, base_dir), *FORECAST_DAYS[1:])
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return buying.product_pairs(cleaned_sales(spark, base_dir))
+
+
 # ------------------------------------------------------- loading and publishing
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse landed feed lines, append accepted rows to a raw table and rejects to a quarantine table.
