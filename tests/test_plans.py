@@ -29,7 +29,6 @@ def test_marts_rank_without_single_partition_windows_over_rows(spark, small_dir)
         plan = plan_text(df)
         assert "EvalPython" not in plan
         windows = re.findall(r"Window \[[^\n]*", plan)
-        # Windows run only over value buckets or range partitions, or order the
-        # per-bucket / per-partition offsets (at most a few hundred rows).
-        assert windows and all("_bucket" in w or "_pid" in w for w in windows)
+        # Windows run only over range partitions, or order the offsets of these (at most a few hundred rows).
+        assert windows and all("_pid" in w for w in windows)
         assert not re.search(r"\b(ntile|rank)\(", plan)
