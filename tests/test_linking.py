@@ -35,8 +35,8 @@ def test_components_equal_a_plain_search(spark, monkeypatch):
     star = [(5000, i) for i in range(5001, 5400)]
     links = chain + star + [(rng.randrange(300), rng.randrange(300)) for _ in range(250)] + [(9000, 9000)]
     frame = spark.createDataFrame([*links, (None, 3), (4, None)], "a long, b long")
-    for least_hub in (1000, 50):
-        monkeypatch.setattr(linking, "LEAST_HUB", least_hub)
+    for most in (1000, 7):
+        monkeypatch.setattr(linking, "BLOCK_LINKS", most)
         assert dict(map(tuple, linking.connected_components(frame, "a", "b").collect())) == groups_of(links)
     assert linking.connected_components(frame.where("false"), "a", "b").count() == 0
 

@@ -2,54 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.session import materialize
 
-#: A node with more than this share of all links, and at least LEAST_HUB of them, is joined by broadcast.
-HUB_SHARE, LEAST_HUB = 0.001, 1000
+#: Most links of a node that one task joins, and how many of the nodes with more links are split into blocks of that size.
+BLOCK_LINKS, HUBS = 1000, 1000
 
 
-def _pointed(edges: DataFrame, least: DataFrame, n_edges: int) -> DataFrame:
-    """``edges`` with the smallest neighbour ``m`` of their ``u``.
+def _both_ends(edges: DataFrame, *pairs: tuple[str, str]) -> DataFrame:
+    """One row (``u``, ``v``) for each of the ``pairs`` of columns, read in one pass over ``edges``."""
+    rows = F.array(*[F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in pairs])
+    return edges.select(F.explode(rows).alias("edge")).select("edge.*")
 
-    Hubs would each fill one task of a shuffle.  There are at most 1 / HUB_SHARE
-    of them, so they are broadcast, and only the other nodes are shuffled.
-    """
-    is_hub = F.col("n") > max(LEAST_HUB, n_edges * HUB_SHARE)
-    hubs = F.broadcast(least.where(is_hub).select("u", "m"))
-    return edges.join(hubs, "u").unionByName(edges.join(hubs.select("u"), "u", "left_anti").join(least.where(~is_hub).select("u", "m"), "u"))
 
+def _least_neighbours(edges: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """``edges`` with ``m``, the smallest neighbour of their ``u``.
 
-def _settled(edges: DataFrame) -> bool:
-    """Whether every node points at one other that points at none."""
-    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("out")).unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("out")))
-    seen = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
-    return seen.where((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("least") == 0))).isEmpty()
+    A hub would fill one task, so its neighbours are dealt into blocks, and
+    ``hubs`` brings the smallest neighbour that it had when the round began.
+    """
+    if hubs is None:
+        return edges.withColumn("m", F.min("v").over(Window.partitionBy("u")))
+    edges = edges.join(F.broadcast(hubs), F.col("u") == F.col("node"), "left")
+    edges = edges.withColumn("block", F.pmod(F.xxhash64("v"), F.coalesce("blocks", F.lit(1))))
+    least = F.min("v").over(Window.partitionBy("u", "block"))
+    return edges.select("u", "v", F.least(least, "hub_least").alias("m"))
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """One row (``node``, ``component``) for each linked node; ``component`` is the smallest node it reaches.
 
     Every round points each node's larger neighbours, then its smaller ones, at
-    its smallest neighbour, so distances shrink by a factor each time.  Minima
-    are combined before the shuffle.  Each round is written to the shared
-    checkpoint folder.  A link of a node to itself keeps that node in the
-    result; null nodes are left out.
+    its smallest neighbour, so distances shrink by a factor each time.  It ends
+    when every node points at one other that points at none.  Each round is
+    written to the shared checkpoint folder.  A link of a node to itself keeps
+    that node in the result; null nodes are left out.
     """
     edges = links.where(F.col(left).isNotNull() & F.col(right).isNotNull())
     edges = materialize(edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).distinct())
     loops, edges = edges.where("u = v"), edges.where("u <> v")
-    while not _settled(edges):
-        n_edges = edges.count()
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count(F.lit(1)).alias("n"))
-        edges = _pointed(both.where("v > u"), least, 2 * n_edges).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
-        near = _pointed(edges, least, n_edges).where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(least.select("u", F.col("m").alias("v")).unionByName(near).distinct())
-    found = edges.unionByName(edges.select(F.col("v").alias("u"), "v")).unionByName(loops)
+    while True:
+        ends = _both_ends(edges, ("u", "v"), ("v", "u"))
+        smaller = F.sum((F.col("v") < F.col("u")).cast("int"))
+        nodes = ends.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("n"), smaller.alias("out"), F.min("v").alias("hub_least"))
+        unsettled = (F.col("out") > 1) | ((F.col("out") > 0) & (F.col("n") > F.col("out")))
+        state = nodes.agg(F.max(unsettled).alias("unsettled"), F.max("n").alias("most")).first()
+        if not state["unsettled"]:
+            break
+        hubs = None
+        if state["most"] > BLOCK_LINKS:
+            hubs = nodes.where(F.col("n") > BLOCK_LINKS).orderBy(F.desc("n"), "node").limit(HUBS)
+            hubs = hubs.select("node", "hub_least", F.ceil(F.col("n") / BLOCK_LINKS).alias("blocks"))
+        larger = _least_neighbours(ends, hubs).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        edges = materialize(_both_ends(_least_neighbours(larger, hubs), ("u", "m"), ("v", "m")).where("u <> v").distinct())
+    found = _both_ends(edges, ("u", "v"), ("v", "v")).unionByName(loops)
     return found.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
 
 
