@@ -67,3 +67,14 @@ def test_staging_and_cleaned_invariants(spark, medium_dir):
     # Results do not depend on how the input is partitioned.
     shuffled = cleaning.build_cleaned(raw.repartition(3, "line_no"))
     assert shuffled.exceptAll(cleaned).count() == 0
+
+
+def test_packed_text_sorts_like_its_columns_and_reads_back(spark):
+    # Made-up values with the characters that packing uses itself.
+    values = [None, "", "a", "a\0", "a\0\0b", "a\1", "ab", "\0", "\1x", "\2", "é", "😀"]
+    df = spark.createDataFrame([(a, b) for a in values for b in values], "a string, b string")
+    keyed = df.withColumn("k", cleaning.packed(["a", "b"]))
+    order = [tuple(r) for r in keyed.orderBy("k").select("a", "b").collect()]
+    assert order == [tuple(r) for r in df.orderBy(F.asc_nulls_last("a"), F.asc_nulls_last("b")).collect()]
+    back = cleaning.unpacked(keyed.select("k", F.struct("a", "b").alias("was")), "k", ["a", "b"]).collect()
+    assert len(back) == len(values) ** 2 and all((r.a, r.b) == tuple(r.was) for r in back)

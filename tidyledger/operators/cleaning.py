@@ -5,7 +5,7 @@ Shape of the work at scale:
 * :func:`standardize` is one narrow projection of native expressions (no
   shuffle, no Python), so it fuses into the scan's whole-stage codegen.
 * :func:`choose_survivors` and :func:`build_cleaned` are a single
-  ``groupBy(transaction_id)`` with ``min(struct(...))``: each map task keeps one
+  ``groupBy(transaction_id)`` with the minimum of a sort key: each map task keeps one
   candidate per id before the shuffle, so a hot id (the NULL group, a replayed
   file) shrinks to one row per task instead of landing whole on one reducer.
 * :func:`build_staging` joins every distinct line with the survivor ids on the
@@ -122,32 +122,52 @@ def standardize(
     return out.drop("_date_iso", "_qty")
 
 
-def _asc_nulls_last(c: Column, name: str) -> list[Column]:
-    return [c.isNull().alias(f"{name}_null"), c.alias(name)]
+# Ends a value within a packed text.  Inside a value a NUL is followed by \1, so that a shorter text still sorts first.
+_END = "\0\0"
 
 
-def survivor_key(
-    email_clean: str = "email_clean",
-    order_date: str = "order_date_clean",
-    raw_email: str = "customer_email",
-    raw_columns: list[str] | None = None,
-) -> Column:
-    """Sort key whose minimum within a transaction id is the record to keep.
+def packed(columns: list[str]) -> Column:
+    """Text columns as one text that sorts like them in turn, by code point and NULL last; see :func:`unpacked`.
+
+    It takes half the room of a struct, in shuffles as in sorts.
+    """
+    values = [F.concat(F.lit("\1"), F.replace(F.col(c), F.lit("\0"), F.lit("\0\1"))) for c in columns]
+    return F.concat_ws(_END, *[F.coalesce(v, F.lit("\2")) for v in values])
+
+
+def unpacked(df: DataFrame, column: str, columns: list[str], skip: int = 0) -> DataFrame:
+    """``df`` with the ``columns`` that :func:`packed` put into ``column`` after ``skip`` other values."""
+    split = df.withColumn("_values", F.split(column, _END, -1)).drop(column)
+    value = {c: F.col("_values")[i + skip] for i, c in enumerate(columns)}
+    texts = {c: F.when(v.startswith("\1"), F.replace(F.substr(v, F.lit(2)), F.lit("\0\1"), F.lit("\0"))) for c, v in value.items()}
+    return split.withColumns(texts).drop("_values")
+
+
+def survivor_key(id_column: str = "transaction_id") -> Column:
+    """Text whose minimum within an id is the record to keep; :func:`survivor_rows` reads the record back from it.
 
     In order: a cleaned email shaped ``%@%.%`` first; the earlier readable
     date, NULL last; a raw email shaped ``%@%.%`` first; the raw columns in
-    feed order, ascending by code point, NULL last; then file and line.
+    feed order, ascending by code point, NULL last.  The id itself is left out.
+    Rows with equal keys hold equal values and differ in file and line only.
     """
-    raw_columns = RAW_COLUMNS if raw_columns is None else raw_columns
-    parts: list[Column] = [
-        (~F.coalesce(matches_email_shape(email_clean), F.lit(False))).alias("k_email"),
-        *_asc_nulls_last(F.col(order_date), "k_date"),
-        (~F.coalesce(matches_email_shape(raw_email), F.lit(False))).alias("k_raw_email"),
-    ]
-    for i, name in enumerate(raw_columns):
-        parts += _asc_nulls_last(F.col(name), f"k_raw{i}")
-    parts += [F.col(c) for c in LINE_KEY]
-    return F.struct(*parts)
+    clean, raw = [F.when(matches_email_shape(c), F.lit("0")).otherwise(F.lit("1")) for c in ("email_clean", "customer_email")]
+    day = F.coalesce(F.col("order_date_clean").cast("string"), F.lit("~"))
+    return F.concat_ws(_END, F.concat(clean, day, raw), packed([c for c in RAW_COLUMNS if c != id_column]))
+
+
+def survivor_rows(kept: DataFrame, column: str = "k") -> DataFrame:
+    """The raw columns of the records whose :func:`survivor_key` is in ``column``, beside their ``transaction_id``."""
+    return unpacked(kept, column, [c for c in RAW_COLUMNS if c != "transaction_id"], skip=1)
+
+
+def with_survivor_key(std: DataFrame, *keep: str, key: str = "transaction_id") -> DataFrame:
+    """The id, ``keep`` and the survivor key ``k`` of every row.
+
+    A plain projection would be merged into the aggregate that follows, whose
+    sort would then carry all raw columns; an exploded value stays apart.
+    """
+    return std.select(key, *keep, F.explode(F.array(survivor_key(key))).alias("k"))
 
 
 def _id_groups(key: str) -> list[Column]:
@@ -160,10 +180,17 @@ def _id_groups(key: str) -> list[Column]:
     return [F.xxhash64(F.col(key)).alias("_id_hash"), F.col(key)]
 
 
+def least_per_id(keyed: DataFrame, *line: str, key: str = "transaction_id", by: tuple[str, ...] = ()) -> DataFrame:
+    """The smallest ``k`` of each id (and ``by``), NULL ids forming one group; of equal ones, that with the smallest ``line``."""
+    if not line:
+        return keyed.groupBy(*_id_groups(key), *by).agg(F.min("k").alias("k")).drop("_id_hash")
+    best = keyed.groupBy(*_id_groups(key), *by).agg(F.min(F.struct("k", *line)).alias("_best"))
+    return best.select(key, *by, "_best.*")
+
+
 def survivor_lines(std: DataFrame, key: str = "transaction_id") -> DataFrame:
     """The kept line of each id (NULL ids form one group)."""
-    best = std.groupBy(*_id_groups(key)).agg(F.min(survivor_key()).alias("_best"))
-    return best.select(key, "_best.source_file", "_best.line_no")
+    return least_per_id(with_survivor_key(std, *LINE_KEY, key=key), *LINE_KEY, key=key).drop("k")
 
 
 def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
@@ -182,11 +209,12 @@ def choose_survivors(std: DataFrame, key: str = "transaction_id") -> DataFrame:
 def distinct_lines(raw: DataFrame) -> DataFrame:
     """One row per (source_file, line_no); rows sharing it are identical copies.
 
-    Copies are dropped map-side before the shuffle (so a line loaded many
-    times never lands whole on one reducer), and the result is partitioned by
-    the line key, which the staging join then reuses.
+    A line has as many copies as its file was loaded, so the keys are spread
+    evenly.  Copies are dropped after the shuffle: before it, every row would be
+    sorted, and spilled, to find few of them.  The result is partitioned by the
+    line key, which the staging join then reuses.
     """
-    return raw.dropDuplicates(LINE_KEY)
+    return raw.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def build_staging(raw: DataFrame, rates=None, country_aliases=None, category_aliases=None,
@@ -232,15 +260,12 @@ def build_cleaned(raw: DataFrame, rates=None, country_aliases=None, category_ali
     Identical repeated rows need no separate de-duplication: they carry the
     same key, so the minimum picks one of them.  The sort key holds the raw
     columns, so it alone is shuffled, and the values are standardized for the
-    survivors only.  ``extra`` names further columns of the survivor (raw,
-    standardized, file or line) to append.
+    survivors only.  ``extra`` names further columns of the survivor (raw or
+    standardized) to append; file and line are carried if it has their names.
     """
-    keyed = standardize(raw, rates, country_aliases, category_aliases)
-    best = keyed.groupBy(*_id_groups("transaction_id")).agg(F.min(survivor_key()).alias("_best"))
-    kept = best.select(
-        *[F.col(f"_best.k_raw{i}").alias(name) for i, name in enumerate(RAW_COLUMNS)], *[f"_best.{c}" for c in LINE_KEY]
-    )
-    std = standardize(kept, rates, country_aliases, category_aliases)
+    line = LINE_KEY if any(isinstance(c, str) and c in LINE_KEY for c in extra) else []
+    keyed = with_survivor_key(standardize(raw, rates, country_aliases, category_aliases), *line)
+    std = standardize(survivor_rows(least_per_id(keyed, *line)), rates, country_aliases, category_aliases)
     return std.select(*[F.col(src).alias(dst) for dst, src in CLEANED_COLUMNS], *extra)
 
 
