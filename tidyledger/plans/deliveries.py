@@ -21,6 +21,8 @@ from tidyledger.plans.incremental import (
     keyed_rows,
     pending_files,
     survivors,
+    with_cleaned,
+    with_old_and_new,
 )
 from tidyledger.session import materialize
 from tidyledger.sources import feed
@@ -58,11 +60,12 @@ def publish_deliveries(loaded: DataFrame, lines: DataFrame, tables: TableSet) ->
         accepted = feed.accepted_rows(parsed)
         added = [tables.stage(RAW, accepted), tables.stage(QUARANTINE, feed.rejected_rows(parsed))]
         if fresh:
-            parts[CLEANED] = [tables.stage(CLEANED, survivors(keyed_rows(loaded)), digest)]
+            parts[CLEANED] = [tables.stage(CLEANED, with_cleaned(survivors(keyed_rows(loaded))), digest)]
             added += parts[CLEANED]
         rows = accepted.join(broadcast_if_small(files), "source_file")
         current = current_rows(tables.read_parts(parts[CLEANED]), accepted)
-        changed = tables.stage(CLEANED, batch_changes(keyed_rows(rows, "seq"), "seq", current), digest)
+        changes = batch_changes(keyed_rows(rows, "seq"), "seq", current)
+        changed = tables.stage(CLEANED, with_old_and_new(changes), digest)
         counted = parsed.groupBy("source_file").agg(
             F.count_if(F.col("status") == feed.OK).alias("loaded_rows"), F.count_if(F.col("status") == feed.REJECTED).alias("rejected_rows"))
         figures = files.join(counted, "source_file", "left").join(change_figures(tables.read_parts([changed]), "seq"), "seq", "left")
@@ -79,4 +82,4 @@ def raw_table(loaded: DataFrame, tables: TableSet) -> DataFrame:
 
 def cleaned_table(tables: TableSet) -> DataFrame:
     """The cleaned table after the last delivery."""
-    return current_rows(tables.read(CLEANED).select(KEY, "k", "v")).select("v.*")
+    return with_cleaned(current_rows(tables.read(CLEANED).select(KEY, "k"))).select("v.*")

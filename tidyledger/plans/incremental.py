@@ -4,7 +4,7 @@ The survivor of a transaction id is the minimum of its rows under
 :func:`tidyledger.operators.cleaning.survivor_key`.  A minimum can be
 maintained batch by batch: a batch changes an id only when its best row for
 that id sorts before the id's current survivor.  The table is kept as the rows
-that each run inserted or replaced, and its current state is the minimum per
+that each run left new or replaced, and its current state is the minimum per
 id.  Because the minimum is idempotent, a batch applied or delivered twice
 changes nothing.
 
@@ -28,29 +28,36 @@ from tidyledger.session import materialize
 from tidyledger.sources.table_set import TableSet
 
 KEY = "transaction_id"
-CLEANED, APPLIED = "cleaned", "applied_files"
+CLEANED, APPLIED = "cleaned_rows", "applied"
 #: Later parts are merged into the first when they hold this share of its rows.
 MERGE_SHARE = 0.5
 
 
 def keyed_rows(raw_rows: DataFrame, *keep: str) -> DataFrame:
-    """Every raw row as ``(transaction_id, k, v)`` and ``keep``: its survivor sort key and cleaned values."""
-    std = cleaning.standardize(raw_rows)
-    payload = F.struct(*[F.col(src).alias(dst) for dst, src in cleaning.CLEANED_COLUMNS])
-    return std.select(KEY, *keep, cleaning.survivor_key().alias("k"), payload.alias("v"))
+    """Every raw row as ``(transaction_id, k)`` and ``keep``; ``k`` is its survivor sort key."""
+    return cleaning.with_survivor_key(cleaning.standardize(raw_rows), *keep)
 
 
 def survivors(keyed: DataFrame, *by: str) -> DataFrame:
     """The row with the smallest ``k`` for each id (and ``by``)."""
-    best = keyed.groupBy(KEY, *by).agg(F.min(F.struct("k", "v")).alias("_b"))
-    return best.select(KEY, *by, "_b.k", "_b.v")
+    return cleaning.least_per_id(keyed, by=by)
+
+
+def with_cleaned(rows: DataFrame, key: str = "k", out: str = "v") -> DataFrame:
+    """Add the struct ``out``: the cleaned values of the record that the sort key ``key`` holds; NULL without a key.
+
+    The values follow from the key, so shuffles need to carry only the key.
+    """
+    std = cleaning.standardize(cleaning.survivor_rows(rows.withColumn("_key", F.col(key)), "_key"))
+    values = F.struct(*[F.col(src).alias(dst) for dst, src in cleaning.CLEANED_COLUMNS])
+    return std.select(*rows.columns, F.when(F.col(key).isNotNull(), values).alias(out))
 
 
 def current_rows(kept: DataFrame | None, of: DataFrame | None = None) -> DataFrame | None:
-    """The kept table's current rows, as ``(transaction_id, k, v)``; only those whose id is in ``of``, if given."""
+    """The kept table's current rows, as ``(transaction_id, k)``; only those whose id is in ``of``, if given."""
     if kept is not None and of is not None:
         ids = broadcast_if_small(of.select(F.col(KEY).alias("_id")).distinct())
-        kept = kept.join(ids, F.col(KEY).eqNullSafe(F.col("_id")), "left_semi")
+        kept = kept.select(KEY, "k").join(ids, F.col(KEY).eqNullSafe(F.col("_id")), "left_semi")
     return None if kept is None else survivors(kept)
 
 
@@ -58,19 +65,24 @@ def batch_changes(keyed: DataFrame, batch: str, current: DataFrame | None) -> Da
     """Rows that each batch inserts or replaces when the batches are applied in order.
 
     ``keyed`` is the output of :func:`keyed_rows` with the column ``batch``, and
-    ``current`` the table before them.  ``old`` holds the values of the replaced
-    row, and is NULL for a new id.
+    ``current`` the table before them.  ``old_k`` is the key of the replaced
+    row, and NULL for a new id; ``last`` marks the row that an id ends up with.
     """
-    per_batch = survivors(keyed, batch)
-    earlier = Window.partitionBy(KEY).orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.min(F.struct("k", "v")).over(earlier)
-    ranked = per_batch.withColumn("_before", before)
+    of_id = Window.partitionBy(KEY)
+    earlier = of_id.orderBy(batch).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = survivors(keyed, batch).withColumns(
+        {"old_k": F.min("k").over(earlier), "last": F.col("k") == F.min("k").over(of_id)})
     if current is not None:
-        found = current.select(F.col(KEY).alias("_id"), F.struct("k", "v").alias("_current"))
+        found = current.select(F.col(KEY).alias("_id"), F.col("k").alias("_current"))
         ranked = ranked.join(found, F.col(KEY).eqNullSafe(F.col("_id")), "left")
-        ranked = ranked.withColumn("_before", F.least("_before", "_current"))
-    improves = F.col("_before").isNull() | (F.col("k") < F.col("_before.k"))
-    return ranked.where(improves).select(KEY, "k", "v", F.col("_before.v").alias("old"), batch)
+        ranked = ranked.withColumn("old_k", F.least("old_k", "_current"))
+    improves = F.col("old_k").isNull() | (F.col("k") < F.col("old_k"))
+    return ranked.where(improves).select(KEY, "k", "old_k", "last", batch)
+
+
+def with_old_and_new(changes: DataFrame) -> DataFrame:
+    """Changes with the cleaned values after (``v``) and before (``old``) each."""
+    return with_cleaned(with_cleaned(changes), "old_k", "old").drop("old_k", "last")
 
 
 def change_figures(changes: DataFrame, by: str) -> DataFrame:
@@ -123,7 +135,8 @@ def apply_files(raw: DataFrame, state_dir: str, max_files: int | None = None) ->
         rows = raw.join(broadcast_if_small(files), "source_file")  # old files are dropped before any row is parsed
         kept = tables.read(CLEANED)
         changes = batch_changes(keyed_rows(rows, "seq"), "seq", current_rows(kept, rows))
-        tables.commit([tables.stage(CLEANED, changes.select(KEY, "k", "v")), tables.stage(APPLIED, files)])
+        changes = with_cleaned(changes.where("last").select(KEY, "k"))
+        tables.commit([tables.stage(CLEANED, changes), tables.stage(APPLIED, files)])
         merge_if_due(tables)
     return n
 
@@ -132,7 +145,7 @@ def merge_parts(tables: TableSet) -> None:
     """Keep the current rows of the cleaned table as one part."""
     parts = tables.parts(CLEANED)
     if len(parts) > 1:
-        tables.commit([tables.stage(CLEANED, current_rows(tables.read_parts(parts)))], removed=parts)
+        tables.commit([tables.stage(CLEANED, with_cleaned(current_rows(tables.read_parts(parts))))], removed=parts)
 
 
 def merge_if_due(tables: TableSet, share: float = MERGE_SHARE) -> None:
@@ -144,5 +157,11 @@ def merge_if_due(tables: TableSet, share: float = MERGE_SHARE) -> None:
 
 def upserted_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The cleaned table as maintained by :func:`apply_files` (empty before any file)."""
-    current = current_rows(TableSet(spark, state_dir).read(CLEANED))
-    return spark.createDataFrame([], cleaning.CLEANED_SCHEMA) if current is None else current.select("v.*")
+    tables = TableSet(spark, state_dir)
+    parts = tables.parts(CLEANED)
+    if not parts:
+        return spark.createDataFrame([], cleaning.CLEANED_SCHEMA)
+    kept = tables.read_parts(parts)
+    if len(parts) > 1:  # a single part holds every id once
+        kept = with_cleaned(current_rows(kept))
+    return kept.select("v.*")
