@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidyledger.operators import cleaning
 from tidyledger.operators.reports import line_failures
 from tidyledger.plans import incremental, jobs
+from tidyledger.plans.refresh import rows_digest
 from tidyledger.session import lasting_path
 from tidyledger.sources.feed import load_accounting, parse_feed_lines
 from tidyledger.sources.sinks import export_csv, read_csv_export, read_published, replace_table
@@ -66,6 +67,16 @@ def test_csv_round_trip_keeps_every_value(spark):
     assert df.exceptAll(back).count() == 0 and back.exceptAll(df).count() == 0
 
 
+def test_export_check_tells_tables_apart_by_every_value(spark):
+    def digest(*rows):
+        return rows_digest(spark.createDataFrame(rows, "a string, b string"))
+
+    first = digest(("x", None), ("y", "z"), ("y", "z"))
+    assert first == digest(("y", "z"), ("x", None), ("y", "z"))
+    others = [digest((None, "x"), ("y", "z"), ("y", "z")), digest(("x", ""), ("y", "z"), ("y", "z")), digest(("x", None), ("x", None), ("y", "z"))]
+    assert first not in others and len(set(others)) == 3
+
+
 def test_incremental_restart_and_replay(spark, small_dir):
     raw = read_sales_records(spark, small_dir)
     state = tempfile.mkdtemp(prefix="upsert-")
