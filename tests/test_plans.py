@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tidyledger.operators import cleaning, marts
+from tidyledger.plans import incremental
 from tidyledger.sources.tables import read_sales_records
 
 
@@ -32,3 +33,19 @@ def test_marts_rank_without_single_partition_windows_over_rows(spark, small_dir)
         # Windows run only over range partitions, or order the offsets of these (at most a few hundred rows).
         assert windows and all("_pid" in w for w in windows)
         assert not re.search(r"\b(ntile|rank)\(", plan)
+
+
+def test_survivors_are_sorted_and_shuffled_by_one_packed_key(spark, small_dir):
+    raw = read_sales_records(spark, small_dir)
+    for table in (cleaning.build_cleaned(raw), incremental.survivors(incremental.keyed_rows(raw))):
+        assert "partial_min(k#" in plan_text(table)
+
+
+def test_lines_are_not_sorted_before_their_shuffle(spark, small_dir):
+    plan = plan_text(cleaning.distinct_lines(read_sales_records(spark, small_dir)))
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort ") < plan.index("Exchange")
+
+
+def test_customer_rows_are_not_multiplied_for_distinct_counts(spark):
+    cleaned = spark.createDataFrame([], cleaning.CLEANED_SCHEMA)
+    assert "Expand" not in plan_text(marts.customer_rollup(cleaned))
