@@ -9,6 +9,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -208,6 +209,15 @@ def test_many_different_near_copies_share_a_class_however_rows_are_split(spark):
     assert groups == {i: 0 if i <= 150 else i for i in range(len(texts))}
 
 
+def test_buckets_that_hold_the_same_texts_repeat_their_links():
+    rng, keys, rows = np.random.default_rng(7), np.arange(100, 160), []
+    for band in range(32):
+        rows += [(band, 0, int(key), bytes(minhash_dedup.DRAWS)) for key in rng.permutation(keys)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["band", "pair", "text_key", "draws"])
+    links = {(r["a"], r["b"]) for found in minhash_dedup._candidate_links([batch]) for r in found.to_pylist()}
+    assert links == {(key, 100) for key in range(101, 160)}
+
+
 def test_sets_of_a_loose_group_equal_all_comparisons():
     rng = np.random.default_rng(8)
     for _ in range(60):

@@ -195,8 +195,12 @@ def _sketch(text: Column, idf: np.ndarray) -> Column:
 
 
 def _link_table(nodes: np.ndarray, parent: np.ndarray) -> pa.RecordBatch:
-    linked = np.flatnonzero(parent != np.arange(len(parent)))
-    return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[parent[linked]])], ["a", "b"])
+    """A link from each node to the smallest one of its set, so that sets which overlap mostly repeat their links."""
+    least = nodes.copy()
+    np.minimum.at(least, parent, nodes)
+    least = least[parent]
+    linked = np.flatnonzero(nodes != least)
+    return pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(least[linked])], ["a", "b"])
 
 
 def _candidate_links(batches):
