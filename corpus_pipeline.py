@@ -54,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document of the mix."""
-    encoder = byte_bpe.token_encoder(spark, ranks_path(), remembered=REMEMBERED_PIECES)
+    encoder = byte_bpe.token_encoder(spark, ranks_path(), remembered=REMEMBERED_PIECES, lasting=False)
     encoded = docs.select("doc_id", "source", encoder(F.col("text")).alias("token_ids"))
     return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

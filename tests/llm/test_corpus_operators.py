@@ -83,6 +83,13 @@ def test_bpe_equals_the_reference_encoder_and_decodes(spark, odd_docs):
     assert byte_bpe.encode_documents(odd_docs, ranks_path()).count() == 8
 
 
+def test_encoder_frees_its_memory_after_a_task_if_asked(spark):
+    for lasting in (True, False):
+        encode = byte_bpe.token_encoder(spark, ranks_path(), lasting=lasting).func
+        assert [len(ids) for ids in encode(iter([pa.array(["a b", None]), pa.array(["a"])]))] == [2, 1]
+        assert byte_bpe._worker_encoder.cache_info().currsize == lasting
+
+
 def test_prefix_table_follows_appends_and_edits():
     vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(ranks_path()))
     rng = random.Random(5)

@@ -237,21 +237,30 @@ def _worker_encoder(rank_lines: bytes) -> PieceEncoder:
     return PieceEncoder(Vocabulary(parse_ranks(rank_lines)))
 
 
-def token_encoder(spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES):
+def token_encoder(
+    spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN, remembered: int = REMEMBERED_PIECES, lasting: bool = True
+):
     """A column function from text to its token ids, packed as little-endian unsigned 32-bit integers.
 
     Each match of ``pattern`` is encoded by itself; special tokens are ordinary
     text.  Null and empty texts have no ids.  The vocabulary (one entry per
     token) is read once and sent to every executor.  Each worker process
-    remembers the encodings of ``remembered`` pieces at most.
+    remembers the encodings of ``remembered`` pieces at most.  It keeps them and
+    the vocabulary for later tasks, or, if not ``lasting``, frees their memory
+    at the end of each task.
     """
     shared = spark.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _worker_encoder(shared.value)
         known.most = remembered
-        return pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
+        try:
+            for texts in batches:
+                yield pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
+        finally:
+            if not lasting:
+                _worker_encoder.cache_clear()
 
     return encode
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 19
+CHUNK_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(20240131)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
