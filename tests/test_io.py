@@ -180,6 +180,11 @@ def test_stream_counts_agree_for_one_file_and_many(spark, small_dir, tmp_path):
     assert jobs.stream_validation_by_day(spark, f"{tmp_path}/many").collect() == one
 
 
+def test_published_tables_are_packed_tightly(spark, tmp_path):
+    files = replace_table(spark.range(3), f"{tmp_path}/sales").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_a_failed_write_leaves_the_published_version(spark, tmp_path):
     path = f"{tmp_path}/table"
     replace_table(spark.range(3), path)
