@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidyledger.llm import (
     byte_bpe,
+    components,
     embedding_dedup,
     html_text,
     licenses,
@@ -27,6 +28,7 @@ from tidyledger.llm import (
     warc,
 )
 from tidyledger.llm.queries import ranks_path
+from tidyledger.operators.linking import connected_components
 from tidyledger.session import fresh_work_path
 
 DOCS = "doc_id long, text string, source string, position int, class string"
@@ -225,6 +227,19 @@ def test_buckets_that_hold_the_same_texts_repeat_their_links():
     assert links == {(key, 100) for key in range(101, 160)}
 
 
+def test_texts_that_meet_in_many_buckets_need_about_one_link_each(spark):
+    rng, links = random.Random(12), set()
+    for _ in range(32):  # in each of 32 buckets a random half of the texts meets
+        bucket = sorted(rng.sample(range(2000), 1000))
+        links |= {(text, bucket[0]) for text in bucket[1:]}
+    links.add((3001, 3000))
+    assert len(links) > 5000
+    rows = spark.createDataFrame(sorted(links), "a long, b long")
+    fewer = components.through_least(rows, "a", "b")
+    assert fewer.count() < 2100
+    assert set(connected_components(fewer, "a", "b").collect()) == set(connected_components(rows, "a", "b").collect())
+
+
 def test_sets_of_a_loose_group_equal_all_comparisons():
     rng = np.random.default_rng(8)
     for _ in range(60):

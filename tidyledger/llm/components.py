@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -80,3 +80,15 @@ def in_blocks(rows: DataFrame, key: str, blocks: Column, node: str) -> DataFrame
     rows = rows.withColumn("_meeting", F.explode(F.when(n <= 1, single).otherwise(meetings)))
     rows = rows.withColumns({"pair": F.col("_meeting.pair"), "within": F.col("_meeting.within")})
     return rows.drop("_blocks", "_meeting").repartition(key, "pair").sortWithinPartitions(key, "pair")
+
+
+def through_least(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Fewer links that connect the same nodes.
+
+    A ``node`` keeps the link to its smallest ``other`` only, and its remaining
+    ones are linked to that one instead.  Where many nodes have the same
+    others, these links are the same too.  A node may have few links.
+    """
+    links = links.withColumn("_least", F.min(other).over(Window.partitionBy(node)))
+    end = F.when(F.col(other) == F.col("_least"), F.col(node)).otherwise(F.col(other))
+    return links.select(end.alias(node), F.col("_least").alias(other)).distinct()

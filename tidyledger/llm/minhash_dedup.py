@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidyledger.llm.byte_words import Texts, mix, shingles, split_texts
-from tidyledger.llm.components import group_bounds, in_blocks, local_roots, whole_groups
+from tidyledger.llm.components import group_bounds, in_blocks, local_roots, through_least, whole_groups
 from tidyledger.operators.linking import connected_components
 from tidyledger.session import materialize
 
@@ -334,7 +334,9 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     half = F.when(F.col("place") < BANDS, F.substring("draws", 1, DRAWS)).otherwise(F.substring("draws", DRAWS + 1, DRAWS))
     meeting = meeting.withColumn("draws", half)
     meeting = in_blocks(meeting, "band", F.ceil(F.col("texts") / BLOCK_TEXTS), "text_key").select("band", "pair", "text_key", "draws")
-    loose = connected_components(meeting.mapInArrow(_candidate_links, "a long, b long"), "a", "b")
+    # near copies of one text meet in many buckets, each with a smallest text of its own
+    candidates = through_least(meeting.mapInArrow(_candidate_links, "a long, b long"), "a", "b")
+    loose = connected_components(candidates, "a", "b")
 
     members = loose.withColumnRenamed("node", "text_key").join(texts.select("text_key", "doc_id", "chars"), "text_key")
     members = materialize(members)
