@@ -92,6 +92,16 @@ def test_encoder_frees_its_memory_after_a_task_if_asked(spark):
         assert byte_bpe._worker_encoder.cache_info().currsize == lasting
 
 
+def test_encoded_texts_are_handed_on_before_their_whole_batch_is_done(spark, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CHARS_AT_ONCE", 10)
+    texts = ["one two three", None, "four five", "six", "seven"]
+    found = list(byte_bpe.token_encoder(spark, ranks_path(), lasting=False).func(iter([pa.array(texts)])))
+    assert [len(ids) for ids in found] == [1, 3, 1]
+    own = byte_bpe.PieceEncoder(byte_bpe.Vocabulary(byte_bpe.read_ranks(ranks_path())))
+    whole = [b"".join(ids) for some in byte_bpe.split_pieces(pa.array(texts), byte_bpe.SPLIT_PATTERN) for ids in own.of_texts(some)]
+    assert pa.concat_arrays(found).to_pylist() == whole
+
+
 def test_prefix_table_follows_appends_and_edits():
     vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(ranks_path()))
     rng = random.Random(5)

@@ -29,8 +29,8 @@ REMEMBERED_PIECES = 1_000_000
 REMEMBERED_PAIRS = 300_000
 #: Longer pieces are encoded anew in each batch of texts and not remembered.
 REMEMBERED_CHARS = 64
-#: Characters of the texts in a batch; a longer text is a batch by itself.
-CHARS_AT_ONCE = 2_000_000
+#: Characters of the texts that are split and encoded together; a longer text is taken by itself.
+CHARS_AT_ONCE = 500_000
 
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
@@ -176,7 +176,8 @@ def split_pieces(column: pa.Array, pattern: str) -> Iterator[list[list[str]]]:
         if chars >= CHARS_AT_ONCE:
             yield found
             found, chars = [], 0
-    yield found
+    if found:
+        yield found
 
 
 class KnownPieces(dict):
@@ -257,7 +258,8 @@ def token_encoder(
         known.most = remembered
         try:
             for texts in batches:
-                yield pa.array([b"".join(ids) for some in split_pieces(texts, pattern) for ids in known.of_texts(some)], pa.binary())
+                for some in split_pieces(texts, pattern):
+                    yield pa.array([b"".join(ids) for ids in known.of_texts(some)], pa.binary())
         finally:
             if not lasting:
                 _worker_encoder.cache_clear()
@@ -290,5 +292,5 @@ def encode_documents(
     documents: DataFrame, ranks_path: str, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN
 ) -> DataFrame:
     """``doc_id`` and the whole text's ``token_ids`` (packed), one row per row of ``documents``."""
-    encode = token_encoder(documents.sparkSession, ranks_path, pattern)
+    encode = token_encoder(documents.sparkSession, ranks_path, pattern, lasting=False)
     return documents.select(F.col(doc_id).alias("doc_id"), encode(F.col(text)).alias("token_ids"))
