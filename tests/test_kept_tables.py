@@ -171,6 +171,7 @@ spark = build_session(master="local[2]", shuffle_partitions=2, extra={
     "spark.checkpoint.dir": folder + "/work"})
 exported = jobs.export_pseudonymized_sales(spark, base, b"made-up secret", folder + "/out")
 exported.explain("extended")
+assert exported.inputFiles() and all(f.endswith(".zstd.parquet") for f in exported.inputFiles()), "the rows are kept uncompressed"
 spark.stop()
 """
 

@@ -567,6 +567,6 @@ def export_pseudonymized_sales(
     a new folder.
     """
     secret = secret or os.environ.get("TIDYLEDGER_SECRET", "").encode() or secrets.token_bytes(32)
-    exported = materialize(privacy.pseudonymized(cleaned_sales(spark, base_dir), secret))
+    exported = replace_table(privacy.pseudonymized(cleaned_sales(spark, base_dir), secret), fresh_work_path(spark, "pseudonymized_source"))
     export_csv(exported, out_dir or fresh_work_path(spark, "pseudonymized_sales"))
     return exported
