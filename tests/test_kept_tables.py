@@ -30,6 +30,18 @@ def rows_of(df) -> Counter:
     return Counter(map(tuple, df.collect()))
 
 
+def all_compressed(rows) -> bool:
+    files = rows.inputFiles()
+    return bool(files) and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_parts_are_compressed_well(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    whole, parted = tables.stage("a", spark.range(3)), tables.stage_by("b", spark.range(3), "id")
+    assert all_compressed(tables.read_parts([whole])) and all_compressed(tables.read_parts(parted))
+    assert sorted(part.label for part in parted) == ["0", "1", "2"]
+
+
 def test_commits_add_and_remove_parts_together(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     assert tables.read("a") is None and tables.parts("a") == []

@@ -73,6 +73,8 @@ def close_months(raw: DataFrame, tables: TableSet) -> DataFrame:
         rows = raw.withColumn("close_month", month).where(F.col("close_month") >= F.lit(open_[0][0]))
         current = current_rows(tables.read_parts(valid), rows)
         changes = batch_changes(keyed_rows(rows, "close_month"), "close_month", current)
+        # Sorted before the values are added, which would make the rows several times wider.
+        changes = changes.sortWithinPartitions("close_month")
         added = tables.stage_by(CHANGES, with_old_and_new(changes), "close_month")
         changes = tables.read_parts(added)
         counted = change_figures(changes, "close_month").join(changes.groupBy("close_month").agg(*_issue_changes()), "close_month")

@@ -58,13 +58,16 @@ class TableSet:
     def stage(self, table: str, rows: DataFrame, label: str = "") -> Part:
         """Write ``rows`` as a part that counts once it is committed."""
         part = Part(table, label, self.stage_folder(table))
-        rows.write.parquet(f"{self.path}/{part.folder}")
+        rows.write.option("compression", "zstd").parquet(f"{self.path}/{part.folder}")
         return part
 
     def stage_by(self, table: str, rows: DataFrame, column: str) -> list[Part]:
-        """Write ``rows`` as one part for each value of ``column`` that occurs, labelled with the value as text."""
+        """Write ``rows`` as one part for each value of ``column`` that occurs, labelled with the value as text.
+
+        Rows that are sorted by ``column`` within their partitions are not sorted again.
+        """
         folder = self.stage_folder(table)
-        rows.withColumn("_label", F.col(column).cast("string")).write.partitionBy("_label").parquet(f"{self.path}/{folder}")
+        rows.withColumn("_label", F.col(column)).write.partitionBy("_label").option("compression", "zstd").parquet(f"{self.path}/{folder}")
         labels = self.spark.read.parquet(f"{self.path}/{folder}").select(F.col("_label").cast("string")).distinct().collect()
         return [Part(table, label, f"{folder}/_label={label}") for (label,) in labels]
 
