@@ -42,6 +42,12 @@ def test_parts_are_compressed_well(spark, tmp_path):
     assert sorted(part.label for part in parted) == ["0", "1", "2"]
 
 
+def test_cleaned_rows_are_kept_compressed_for_later_steps(spark, small_dir):
+    kept = jobs.cleaned_once(spark, small_dir, "transaction_id", "amount_usd")
+    assert all_compressed(kept)
+    assert rows_of(kept) == rows_of(jobs.cleaned_sales(spark, small_dir).select("transaction_id", "amount_usd"))
+
+
 def test_commits_add_and_remove_parts_together(spark, tmp_path):
     tables = TableSet(spark, str(tmp_path))
     assert tables.read("a") is None and tables.parts("a") == []
