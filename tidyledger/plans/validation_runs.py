@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidyledger.operators import cleaning, validation
-from tidyledger.session import materialize
+from tidyledger.session import materialize_table
 from tidyledger.sources.table_set import TableSet
 from tidyledger.sources.tables import LINE_KEY, read_sales_records, table_path
 
@@ -29,8 +29,8 @@ def validate(spark: SparkSession, base_dir: str, tables: TableSet) -> None:
     state = files_state(spark, table_path(base_dir, "sales_records"))
     raw_values = (F.col("customer_email").alias("_raw_email"), F.col("amount").alias("_raw_amount"))
     cleaned = cleaning.build_cleaned(read_sales_records(spark, base_dir), extra=(*LINE_KEY, *raw_values))
-    cleaned = materialize(cleaned.select(
-        "transaction_id", "customer_id", "customer_email", "amount_usd", "quantity", *LINE_KEY, "_raw_email", "_raw_amount"))
+    cleaned = materialize_table(cleaned.select(
+        "transaction_id", "customer_id", "customer_email", "amount_usd", "quantity", *LINE_KEY, "_raw_email", "_raw_amount"), "validated")
     failures = validation.failing_rows(cleaned).select(
         "test_order", "test_name", "transaction_id", *LINE_KEY, "customer_id",
         F.col("_raw_email").alias("customer_email"), F.col("_raw_amount").alias("amount"))
