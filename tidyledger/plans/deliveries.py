@@ -24,7 +24,7 @@ from tidyledger.plans.incremental import (
     with_cleaned,
     with_old_and_new,
 )
-from tidyledger.session import materialize
+from tidyledger.session import materialize, materialize_table
 from tidyledger.sources import feed
 from tidyledger.sources.table_set import TableSet
 from tidyledger.sources.tables import LINE_KEY
@@ -56,7 +56,7 @@ def publish_deliveries(loaded: DataFrame, lines: DataFrame, tables: TableSet) ->
     landed = lines.join(loaded.select("source_file").distinct(), "source_file", "left_anti")
     files = materialize(pending_files(landed, report))
     if fresh or not files.isEmpty():
-        parsed = materialize(feed.parse_feed_lines(lines.join(broadcast_if_small(files), "source_file")))
+        parsed = materialize_table(feed.parse_feed_lines(lines.join(broadcast_if_small(files), "source_file")), "parsed")
         accepted = feed.accepted_rows(parsed)
         added = [tables.stage(RAW, accepted), tables.stage(QUARANTINE, feed.rejected_rows(parsed))]
         if fresh:
